@@ -43,8 +43,10 @@ def _norm(v):
 def _sortable(x):
     if isinstance(x, bool):
         return ("b", int(x))
-    if isinstance(x, (int, float)):
-        return ("n", float(f"{x:.6g}"))
+    if isinstance(x, int):
+        return ("n", x)
+    if isinstance(x, float):
+        return ("n", float(f"{x:.6g}") if not x.is_integer() else x)
     return ("s", str(x))
 
 

@@ -8,6 +8,7 @@ from wattwise.functions.columns import (
     money_text,
     null_safe_differs,
     pct,
+    round_money,
     row_fingerprint,
     splice,
     yes_no,

@@ -17,7 +17,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattwise.functions import dec_ratio, full_name
+from wattwise.functions import full_name
 from wattwise.sources.sinks import materialize
 from wattwise.sources.tables import read_table
 
@@ -179,10 +179,6 @@ def customer_profile(customers: DataFrame, bills: DataFrame, payments: DataFrame
     )
 
 
-def round2(col, precision: int = 20):
-    return dec_ratio(col, F.lit(1), 2, precision)
-
-
 # ---------------------------------------------------------------- jobs
 
 
