@@ -120,4 +120,4 @@ def top_n_dense(totals: DataFrame, value: str, n: int, rank_name: str = "rank")
     ranked_vals = top_vals.withColumn(
         rank_name, F.row_number().over(Window.orderBy(F.col(value).desc())).cast("int")
     )
-    return totals.join(F.broadcast(ranked_vals), value)
+    return totals.join(F.broadcast(ranked_vals), value).select(*totals.columns, rank_name)
