@@ -6,8 +6,9 @@ key only the newest reading is kept (greatest load timestamp, then meter id,
 then usage; NULLs last), and the key is dropped when that newest reading
 fails a rule; an older valid reading is never used instead.
 
-Every log is written by overwriting its own ``batch_id`` partition, so rerunning
-a batch replaces that batch's rows and adds none.
+Every log is written per batch and published through a pointer
+(``sources.sinks.publish_batch``), so rerunning a batch replaces what readers
+see for that batch and adds no rows.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattwise.operators.dedup import any_null, duplicate_keys, keep_latest, range_violation
-from wattwise.sources.sinks import materialize, overwrite_partition
+from wattwise.sources.sinks import materialize, publish_batch
 from wattwise.sources.tables import read_table
 from wattwise.session import work_dir
 
@@ -138,10 +139,13 @@ def validated_load(spark: SparkSession, raw: DataFrame, target_root: str, as_of:
     base = target_root.rstrip("/")
     outputs: dict[str, DataFrame] = {}
 
-    def step(name: str, table: str, df: DataFrame, partition: str = "batch_id") -> DataFrame:
-        path = f"{base}/{table}"
-        overwrite_partition(df, path, [partition])
-        back = spark.read.parquet(path).where(F.col(partition) == batch_id)
+    def step(name: str, table: str, df: DataFrame) -> DataFrame:
+        df = df.drop("batch_id")
+        if audit is not None:
+            df = audit.watch(name, df)
+        back = publish_batch(df, f"{base}/{table}", batch_id).withColumn(
+            "batch_id", F.lit(batch_id).cast("bigint")
+        )
         if audit is not None:
             audit.record(name, table, back)
         outputs[table] = back
@@ -172,6 +176,16 @@ def run_usage_validated_load(spark: SparkSession, root: str) -> DataFrame:
     return out["customer_usage_main"].select(*READING_COLS)
 
 
+def run_load_step_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Runs the validated load with a step audit and returns the published audit rows."""
+    from wattwise.plans.audit import StepAudit
+
+    audit = StepAudit(spark, RUN_TS)
+    target = work_dir(spark, "usage_load")
+    validated_load(spark, _raw(spark, root), target, audit=audit)
+    return audit.publish(f"{target}/audit_log", BATCH_ID)
+
+
 def run_usage_error_log(spark: SparkSession, root: str) -> DataFrame:
     return error_log(_raw(spark, root))
 

@@ -92,21 +92,44 @@ def append_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -
     writer.parquet(path)
 
 
-def overwrite_partition(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    """Replace only the partitions present in ``df`` (a rerun of a batch
-    replaces its rows and adds nothing)."""
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+def publish_batch(df: DataFrame, table_root: str, batch_id: int) -> DataFrame:
+    """Write one batch of an append-only log and publish it.
+
+    The batch lands in ``<root>/batch_id=<B>/v=<version>`` and the batch's
+    pointer file is moved to it afterwards, so rerunning batch B replaces
+    what readers see for B and adds no rows; nothing is deleted.
+    """
+    return publish_snapshot(df, f"{table_root.rstrip('/')}/batch_id={batch_id}")
+
+
+def read_batches(spark: SparkSession, table_root: str) -> DataFrame | None:
+    """All published batches of a log written with ``publish_batch``."""
+    fs, root = _fs(spark, table_root)
+    if not fs.exists(root):
+        return None
+    frames = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("batch_id="):
+            df = read_snapshot(spark, status.getPath().toString())
+            if df is not None:
+                frames.append(df)
+    if not frames:
+        return None
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
 
 
 def write_csv(df: DataFrame, path: str, sep: str = ",") -> None:
-    """Replace a CSV folder's contents; every part file gets a header line."""
-    df.write.mode("overwrite").option("header", True).option("sep", sep).csv(path)
+    """Write a new CSV folder; every part file gets a header line and
+    leading and trailing blanks of values are kept."""
+    (
+        df.write.mode("errorifexists").option("header", True).option("sep", sep)
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
 
 
 def insert_into(df: DataFrame, table: str) -> None:
