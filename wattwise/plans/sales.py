@@ -3,7 +3,10 @@ counts, category pivots, line lists, top products, price and share reports,
 running totals, paging, transactions and vendor totals.
 
 "Sales lines" are the order lines with exact repeated rows collapsed, joined
-to their order.  Product sales are heavily skewed; every total is a hash
+to their order.  Rows of ``order_details`` with the same ``detail_id`` are
+copies, so collapsing the id together with just the columns a report needs
+gives the same lines as collapsing whole rows, and lets the parquet scan read
+only those columns.  Product sales are heavily skewed; every total is a hash
 aggregate with partial aggregation, so a best-selling product is combined on
 each task before the shuffle.  Joins to the product master are left to
 adaptive execution (broadcast when its measured size allows).
@@ -31,10 +34,16 @@ AGGREGATES = {
 }
 
 
-def sales_lines(details: DataFrame, orders: DataFrame) -> DataFrame:
+def distinct_lines(details: DataFrame, *cols: str) -> DataFrame:
+    """Distinct order lines, keeping the id, the order and ``cols``."""
+    keep = ["detail_id", "order_id"] + [c for c in cols if c not in ("detail_id", "order_id")]
+    return details.select(*keep).distinct()
+
+
+def sales_lines(details: DataFrame, orders: DataFrame, cols=("line_total", "product_id")) -> DataFrame:
     """Distinct order lines joined to their order (lines of unknown orders drop out)."""
-    o = orders.select("order_id", "order_date", "territory", "customer_id")
-    return details.distinct().join(o, "order_id", "inner")
+    o = orders.select("order_id", "order_date", "territory")
+    return distinct_lines(details, *cols).join(o, "order_id", "inner")
 
 
 def sales_by_year_territory(lines: DataFrame) -> DataFrame:
@@ -78,7 +87,7 @@ def child_count(orders: DataFrame, details: DataFrame, via: str = "group") -> Da
     aggregate and join; ``window`` counts with a window per order and takes
     distinct rows.
     """
-    lines = details.distinct()
+    lines = distinct_lines(details, "order_qty")
     o = orders.select("order_id", "order_date")
     multi = F.col("order_qty") > 1
     if via == "group":
@@ -126,7 +135,7 @@ def category_pivot_dynamic(lines: DataFrame, products: DataFrame) -> DataFrame:
 
 def line_total_lists(details: DataFrame) -> DataFrame:
     """Each order's line totals as text with two decimals, ascending, comma-separated."""
-    lines = details.distinct()
+    lines = distinct_lines(details, "line_total")
     return string_list(
         lines, ["order_id"], money_text("line_total"),
         [F.col("line_total"), F.col("detail_id")], ",", "line_totals",
@@ -142,21 +151,21 @@ def product_totals(lines: DataFrame, products: DataFrame, agg: str = "sum", valu
 
 
 def top_products(details: DataFrame, products: DataFrame, n: int = 10) -> DataFrame:
-    totals = product_totals(details.distinct(), products).withColumn("total_sales", F.col("value").cast("decimal(30,4)"))
+    totals = product_totals(distinct_lines(details, "product_id", "line_total"), products).withColumn("total_sales", F.col("value").cast("decimal(30,4)"))
     return top_n_dense(totals.select("product_name", "total_sales"), "total_sales", n, "sales_rank")
 
 
 def top_products_for(details: DataFrame, purchases: DataFrame, products: DataFrame, order_type: int = 1,
                      n: int = 10) -> DataFrame:
     """Top products by sales when ``order_type`` is 1, otherwise by purchases."""
-    source = details.distinct() if order_type == 1 else purchases
+    source = distinct_lines(details, "product_id", "line_total") if order_type == 1 else purchases
     totals = product_totals(source, products).select("product_name", F.col("value").cast("decimal(30,4)").alias("total"))
     return top_n_dense(totals, "total", n, "sales_rank")
 
 
 def top_products_by(details: DataFrame, products: DataFrame, agg: str, n: int = 10) -> DataFrame:
     """Top n product names by an aggregate the caller names (from a fixed allow-list)."""
-    totals = product_totals(details.distinct(), products, agg).select(
+    totals = product_totals(distinct_lines(details, "product_id", "line_total"), products, agg).select(
         "product_name", F.col("value").cast("decimal(38,6)").alias("value")
     )
     return top_n_dense(totals, "value", n, "value_rank")
@@ -180,7 +189,8 @@ def above_average(products: DataFrame, value: str = "list_price") -> DataFrame:
 def share_of_category(details: DataFrame, products: DataFrame) -> DataFrame:
     """Each product's share of its category's sales, as a percentage."""
     p = products.select("product_id", "category")
-    per = details.distinct().join(p, "product_id", "inner").groupBy("product_id", "category").agg(
+    per = distinct_lines(details, "product_id", "line_total").join(p, "product_id", "inner").groupBy(
+        "product_id", "category").agg(
         F.sum("line_total").cast("decimal(30,4)").alias("product_total")
     )
     cat = per.groupBy("category").agg(F.sum("product_total").cast("decimal(30,4)").alias("category_total"))
@@ -247,16 +257,19 @@ def vendor_sales(details: DataFrame, products: DataFrame, vendors: DataFrame) ->
     """Total quantity per vendor name, vendors coming from another source."""
     p = products.select("product_id", "vendor_id")
     return (
-        details.distinct().join(p, "product_id", "inner").join(vendors.select("vendor_id", "vendor_name"), "vendor_id")
+        distinct_lines(details, "product_id", "order_qty").join(p, "product_id", "inner")
+        .join(vendors.select("vendor_id", "vendor_name"), "vendor_id")
         .groupBy("vendor_name").agg(F.sum("order_qty").cast("bigint").alias("total_quantity"))
     )
 
 
 # ---------------------------------------------------------------- jobs
 
+_PIVOT_COLS = ("line_total", "product_id")
+
 
-def _lines(spark: SparkSession, root: str) -> DataFrame:
-    return sales_lines(read_table(spark, root, "order_details"), read_table(spark, root, "shop_orders"))
+def _lines(spark: SparkSession, root: str, cols=("line_total",)) -> DataFrame:
+    return sales_lines(read_table(spark, root, "order_details"), read_table(spark, root, "shop_orders"), cols)
 
 
 def run_sales_by_year_territory(spark: SparkSession, root: str) -> DataFrame:
@@ -288,15 +301,15 @@ def run_multi_quantity_lines_window(spark: SparkSession, root: str) -> DataFrame
 
 
 def run_category_sales_pivot(spark: SparkSession, root: str) -> DataFrame:
-    return category_pivot(_lines(spark, root), read_table(spark, root, "products"))
+    return category_pivot(_lines(spark, root, _PIVOT_COLS), read_table(spark, root, "products"))
 
 
 def run_category_sales_pivot_zero_fill(spark: SparkSession, root: str) -> DataFrame:
-    return category_pivot(_lines(spark, root), read_table(spark, root, "products"), fill=0)
+    return category_pivot(_lines(spark, root, _PIVOT_COLS), read_table(spark, root, "products"), fill=0)
 
 
 def run_category_sales_pivot_dynamic(spark: SparkSession, root: str) -> DataFrame:
-    return category_pivot_dynamic(_lines(spark, root), read_table(spark, root, "products"))
+    return category_pivot_dynamic(_lines(spark, root, _PIVOT_COLS), read_table(spark, root, "products"))
 
 
 def run_order_line_total_lists(spark: SparkSession, root: str) -> DataFrame:
