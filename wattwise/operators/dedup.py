@@ -49,3 +49,18 @@ def keep_latest(df: DataFrame, keys: Sequence[str], order_desc: Sequence[str]) -
 def range_violation(col: str, lo, hi) -> Column:
     """True when the value is outside [lo, hi]; NULL counts as no violation."""
     return F.coalesce(~F.col(col).between(lo, hi), F.lit(False))
+
+
+def range_violations(df: DataFrame, col: str, lo=0, hi=2000) -> DataFrame:
+    """Rows whose value is below ``lo`` or above ``hi`` (both bounds valid, NULL passes)."""
+    return df.where(range_violation(col, lo, hi))
+
+
+def future_violations(df: DataFrame, col: str, as_of) -> DataFrame:
+    """Rows dated after ``as_of``."""
+    return df.where(F.col(col) > F.lit(as_of))
+
+
+def missing_from(a: DataFrame, b: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows of ``a`` with no row of ``b`` on ``keys`` (NOT EXISTS), as a left anti join."""
+    return a.join(b.select(*keys).distinct(), list(keys), "left_anti")

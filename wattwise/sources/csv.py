@@ -156,9 +156,9 @@ def clean_messy_csv(spark: SparkSession, staging: str, schema: StructType, out:
 
 def register_csv(spark: SparkSession, name: str, path: str, schema: StructType | None = None,
                  sep: str = ",") -> DataFrame:
-    """Expose a CSV folder as a session table read in place; queries see new
-    files after ``refresh_csv``."""
-    opts = f"path '{path}', header 'true', sep '{sep}'"
+    """Expose a CSV folder (files at any depth) as a session table read in
+    place; queries see new files after ``refresh_csv``."""
+    opts = f"path '{path}', header 'true', sep '{sep}', recursiveFileLookup 'true'"
     if schema is None:
         opts += ", inferSchema 'true'"
         spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} USING csv OPTIONS ({opts})")
