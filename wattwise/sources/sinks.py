@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from wattwise.session import work_dir
 
 _POINTER = "_CURRENT"
+# Timestamps in written CSV keep all six fractional digits.
+CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
 def materialize(df: DataFrame, name: str, spark: SparkSession | None = None,
@@ -123,10 +125,11 @@ def read_batches(spark: SparkSession, table_root: str) -> DataFrame | None:
 
 
 def write_csv(df: DataFrame, path: str, sep: str = ",") -> None:
-    """Write a new CSV folder; every part file gets a header line and
-    leading and trailing blanks of values are kept."""
+    """Write a new CSV folder; every part file gets a header line, leading
+    and trailing blanks of values are kept and timestamps keep microseconds."""
     (
         df.write.mode("errorifexists").option("header", True).option("sep", sep)
+        .option("timestampNTZFormat", CSV_TIMESTAMP_FORMAT).option("timestampFormat", CSV_TIMESTAMP_FORMAT)
         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
