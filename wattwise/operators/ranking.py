@@ -67,9 +67,10 @@ def tile_of(position: Column, total: Column, tiles: int) -> Column:
 
 def with_tiles(df: DataFrame, orders: dict[str, Sequence[Column]], tiles: int = 5) -> DataFrame:
     """Add one NTILE-style column per entry of ``orders`` (name -> total order),
-    computed with distributed exact positions."""
-    total = df.count()
-    out = df
+    computed with distributed exact positions.  The input is checkpointed
+    once so the count and every ordering read the same rows."""
+    out = cut_lineage(df)
+    total = out.count()
     for name, order in orders.items():
         out = positions(out, order, "_ww_pos")
         out = out.withColumn(name, tile_of(F.col("_ww_pos"), F.lit(total), tiles)).drop("_ww_pos")

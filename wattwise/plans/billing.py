@@ -94,17 +94,23 @@ def customer_activity(customers: DataFrame, bills: DataFrame) -> DataFrame:
     )
 
 
+def churn_rule(last_bill_date, missed_payments, as_of: dt.date = AS_OF, days: int = 90, missed: int = 2):
+    """1 when the last bill is more than ``days`` old at ``as_of`` or ``missed``
+    or more bills are unpaid, else 0; a customer never billed is 0."""
+    return (
+        F.when(F.datediff(F.lit(as_of), last_bill_date) > days, F.lit(1))
+        .when(F.coalesce(missed_payments, F.lit(0)) >= missed, F.lit(1))
+        .otherwise(F.lit(0))
+        .cast("int")
+    )
+
+
 def churn_flags(customers: DataFrame, bills: DataFrame, as_of: dt.date = AS_OF,
                 days: int = 90, missed: int = 2) -> DataFrame:
     """Churned (1) when the last bill is more than ``days`` old at ``as_of`` or
     ``missed`` or more bills are unpaid; customers never billed are not churned."""
     act = customer_activity(customers, bills)
-    is_churned = (
-        F.when(F.datediff(F.lit(as_of), F.col("last_bill_date")) > days, F.lit(1))
-        .when(F.col("missed_payments") >= missed, F.lit(1))
-        .otherwise(F.lit(0))
-        .cast("int")
-    )
+    is_churned = churn_rule(F.col("last_bill_date"), F.col("missed_payments"), as_of, days, missed)
     return (
         act.join(customers.select("customer_id", "tariff_plan"), "customer_id", "left")
         .withColumn("is_churned", is_churned)
@@ -126,7 +132,9 @@ def customer_profile(customers: DataFrame, bills: DataFrame, payments: DataFrame
     side is multiplied by the other.
 
     Distinct days are counted by grouping on (customer, day) first, so no
-    ``Expand`` of several distinct aggregates is needed.
+    ``Expand`` of several distinct aggregates is needed.  The churn flag is
+    derived from the same bill aggregate (last bill date and unpaid bills), so
+    bills are scanned and shuffled once.
     """
     bill_days = (
         distinct_bills(bills)
@@ -135,6 +143,7 @@ def customer_profile(customers: DataFrame, bills: DataFrame, payments: DataFrame
             F.count(F.lit(1)).alias("n"),
             F.sum("amount").alias("s"),
             F.count("amount").alias("n_amt"),
+            F.count_if(F.col("paid") == F.lit(False)).alias("unpaid"),
         )
     )
     bill_side = bill_days.groupBy("customer_id").agg(
@@ -143,6 +152,7 @@ def customer_profile(customers: DataFrame, bills: DataFrame, payments: DataFrame
         F.sum("n_amt").alias("n_bill_amounts"),
         F.max("bill_date").alias("last_bill_date"),
         F.count("bill_date").alias("bill_days"),
+        F.sum("unpaid").alias("missed_payments"),
     )
     pay_days = payments.groupBy("customer_id", "payment_date").agg(
         F.count(F.lit(1)).alias("n"),
@@ -155,14 +165,13 @@ def customer_profile(customers: DataFrame, bills: DataFrame, payments: DataFrame
         F.sum("n_amt").alias("n_pay_amounts"),
         F.count("payment_date").alias("pay_days"),
     )
-    flags = churn_flags(customers, bills, as_of).select("customer_id", F.col("is_churned").alias("churned"))
     return (
         customers.select(
             "customer_id", "first_name", "last_name", "tariff_plan", "region",
             full_name("first_name", "last_name").alias("customer_name"),
         )
-        .join(flags, "customer_id", "left")
         .join(bill_side, "customer_id", "left")
+        .withColumn("churned", churn_rule(F.col("last_bill_date"), F.col("missed_payments"), as_of))
         .join(pay_side, "customer_id", "left")
         .select(
             "customer_id", "customer_name", "tariff_plan", "region", "churned",
@@ -175,10 +184,20 @@ def customer_profile(customers: DataFrame, bills: DataFrame, payments: DataFrame
             "sum_paid",
             F.try_divide(F.col("sum_paid").cast("decimal(30,4)"), F.col("n_pay_amounts").cast("decimal(20,0)")).alias("mean_paid"),
             F.coalesce("pay_days", F.lit(0)).cast("bigint").alias("pay_days"),
+            F.coalesce("missed_payments", F.lit(0)).cast("bigint").alias("missed_payments"),
         )
     )
 
 
+def flags_from_profile(profile: DataFrame) -> DataFrame:
+    """The churn flag table (customer, flag, plan) read off the profile."""
+    return profile.select(
+        "customer_id", F.col("churned").alias("is_churned"),
+        F.when(F.col("churned") == 1, F.lit("Y")).otherwise(F.lit("N")).alias("churn_flag"),
+        "tariff_plan", "last_bill_date", F.col("n_bills").alias("total_bills"),
+    )
+
+
 # ---------------------------------------------------------------- jobs
 
 

@@ -19,7 +19,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattwise.plans.billing import AS_OF, customer_activity, customer_profile
+from wattwise.plans.billing import AS_OF, customer_profile
 from wattwise.sources.tables import read_table
 
 FEATURES = (
@@ -30,9 +30,8 @@ FEATURES = (
 
 def churn_features(customers: DataFrame, bills: DataFrame, payments: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
     profile = customer_profile(customers, bills, payments, as_of)
-    act = customer_activity(customers, bills).select("customer_id", "missed_payments")
     status = customers.select("customer_id", "status")
-    x = profile.join(act, "customer_id", "left").join(status, "customer_id", "left")
+    x = profile.join(status, "customer_id", "left")
     days = F.datediff(F.lit(as_of), F.col("last_bill_date"))
     x = x.select(
         "customer_id", "status",

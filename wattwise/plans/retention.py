@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattwise.functions import dec_ratio, double_ratio, pct, round_money
-from wattwise.plans.billing import AS_OF, churn_flags, customer_profile
+from wattwise.plans.billing import AS_OF, churn_flags, customer_profile, flags_from_profile
 from wattwise.sources.sinks import materialize
 from wattwise.sources.tables import read_table
 
@@ -163,8 +163,7 @@ def payment_ratio(profile: DataFrame, by: tuple[str, ...] = ("region", "tariff_p
     )
 
 
-def retention_actions(profile: DataFrame, flags: DataFrame, as_of: dt.date = AS_OF,
-                      threshold: float = 20) -> DataFrame:
+def retention_actions(profile: DataFrame, as_of: dt.date = AS_OF, threshold: float = 20) -> DataFrame:
     """One list of churned customers to contact: the union (repeats kept
     across strategies) of the four programmes, with the strategy and action."""
     names = profile.select("customer_id", "customer_name")
@@ -175,7 +174,7 @@ def retention_actions(profile: DataFrame, flags: DataFrame, as_of: dt.date = AS_
             F.lit(strategy).alias("strategy"), F.lit(STRATEGY_ACTIONS[strategy]).alias("action"),
         )
 
-    switch_plans = tariff_actions(flags, threshold).where(F.col("recommendation") == "Recommend Plan Switch")
+    switch_plans = tariff_actions(flags_from_profile(profile), threshold).where(F.col("recommendation") == "Recommend Plan Switch")
     tariff = (
         profile.where(F.col("churned") == 1)
         .join(F.broadcast(switch_plans.select("tariff_plan")), "tariff_plan", "left_semi")
@@ -251,7 +250,7 @@ def run_payment_ratio_by_segment(spark: SparkSession, root: str) -> DataFrame:
 def run_retention_action_list(spark: SparkSession, root: str) -> DataFrame:
     """Builds the action list and writes the retention action table."""
     profile = materialize(_profile(spark, root), "customer_profile")
-    return materialize(retention_actions(profile, _flags(spark, root)), "retention_actions")
+    return materialize(retention_actions(profile), "retention_actions")
 
 
 def run_retention_strategy_summary(spark: SparkSession, root: str) -> DataFrame:

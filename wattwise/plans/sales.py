@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from wattwise.functions import clean_name, full_name, money_text, yes_no
 from wattwise.operators.pivot import pivot, pivot_values_from, string_list
 from wattwise.operators.ranking import top_n_dense
+from wattwise.operators.tables import define_view
 from wattwise.sources.tables import read_table
 
 # Product categories reported by the static category pivot, in report order.
@@ -97,8 +98,8 @@ def child_count(orders: DataFrame, details: DataFrame, via: str = "group") -> Da
         )
     elif via == "subquery":
         spark = orders.sparkSession
-        o.createOrReplaceTempView("_ww_orders")
-        lines.createOrReplaceTempView("_ww_lines")
+        define_view(o, "_ww_orders")
+        define_view(lines, "_ww_lines")
         out = spark.sql(
             "SELECT o.order_id, o.order_date, "
             "(SELECT count(*) FROM _ww_lines d WHERE d.order_id = o.order_id AND d.order_qty > 1) "

@@ -22,6 +22,7 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
+from wattwise.operators.tables import conform
 from wattwise.session import fresh_dir
 from wattwise.sources.sinks import write_csv
 
@@ -100,10 +101,7 @@ def apply_load_options(df: DataFrame, widths: Mapping[str, int]) -> DataFrame:
 def insert_by_name(df: DataFrame, schema: StructType, path: str) -> DataFrame:
     """Append rows to the typed table at ``path``: columns matched by name,
     cast to the declared types, absent ones NULL.  Returns the table."""
-    cols = set(df.columns)
-    aligned = df.select(*[
-        (F.col(f.name) if f.name in cols else F.lit(None)).cast(f.dataType).alias(f.name) for f in schema.fields
-    ])
+    aligned = conform(df, schema)
     aligned.write.mode("append").parquet(path)
     return df.sparkSession.read.schema(schema).parquet(path)
 
