@@ -24,9 +24,15 @@ from wattwise.sources.tables import read_table
 AS_OF = dt.date(2025, 1, 1)
 
 
-def distinct_bills(bills: DataFrame) -> DataFrame:
-    """Raw bills with exact repeated rows collapsed to one."""
-    return bills.distinct()
+def distinct_bills(bills: DataFrame, *cols: str) -> DataFrame:
+    """Raw bills with exact repeated rows collapsed to one, keeping the bill
+    id, the customer and ``cols`` (all columns when none are named).  Rows
+    with the same bill id are copies, so this equals collapsing whole rows
+    while letting the scan read only the named columns."""
+    if not cols:
+        return bills.distinct()
+    keep = ["bill_id", "customer_id"] + [c for c in cols if c not in ("bill_id", "customer_id")]
+    return bills.select(*keep).distinct()
 
 
 def clean_billing(bills: DataFrame, customers: DataFrame) -> DataFrame:
@@ -68,7 +74,7 @@ def customer_activity(customers: DataFrame, bills: DataFrame) -> DataFrame:
     """Per customer of the master, billed or not: last bill, bills, revenue,
     missed payments, mean bill and mean usage over the raw (de-duplicated) bills."""
     per_customer = (
-        distinct_bills(bills)
+        distinct_bills(bills, "bill_date", "amount", "paid", "usage_kwh")
         .groupBy("customer_id")
         .agg(
             F.max("bill_date").alias("last_bill_date"),
@@ -137,7 +143,7 @@ def customer_profile(customers: DataFrame, bills: DataFrame, payments: DataFrame
     bills are scanned and shuffled once.
     """
     bill_days = (
-        distinct_bills(bills)
+        distinct_bills(bills, "bill_date", "amount", "paid")
         .groupBy("customer_id", "bill_date")
         .agg(
             F.count(F.lit(1)).alias("n"),

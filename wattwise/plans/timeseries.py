@@ -21,9 +21,13 @@ from wattwise.sources.tables import read_table
 GRAINS = {"month": "month", "quarter": "quarter", "year": "year"}
 
 
-def dated_bills(bills: DataFrame) -> DataFrame:
-    """Distinct bill rows that carry a bill date."""
-    return bills.where(F.col("bill_date").isNotNull()).distinct()
+def dated_bills(bills: DataFrame, *cols: str) -> DataFrame:
+    """Distinct bill rows that carry a bill date, keeping the bill id, the
+    date and ``cols``.  Rows with the same bill id are copies, so collapsing
+    the id with just the needed columns equals collapsing whole rows, and the
+    scan reads only those columns."""
+    keep = ["bill_id", "bill_date"] + [c for c in cols if c not in ("bill_id", "bill_date")]
+    return bills.where(F.col("bill_date").isNotNull()).select(*keep).distinct()
 
 
 def period_start(date: str | Column, grain: str = "month") -> Column:
@@ -33,7 +37,7 @@ def period_start(date: str | Column, grain: str = "month") -> Column:
 
 def monthly_revenue(bills: DataFrame) -> DataFrame:
     """Revenue per month with the month's first and last day (0 when every amount is NULL)."""
-    m = dated_bills(bills).groupBy(period_start("bill_date").alias("month_start")).agg(
+    m = dated_bills(bills, "amount").groupBy(period_start("bill_date").alias("month_start")).agg(
         F.sum("amount").alias("revenue")
     )
     return m.select(
@@ -67,7 +71,8 @@ def revenue_month_over_month(bills: DataFrame) -> DataFrame:
 
 
 def customer_month_over_month(bills: DataFrame) -> DataFrame:
-    m = dated_bills(bills).groupBy("customer_id", period_start("bill_date").alias("month_start")).agg(
+    m = dated_bills(bills, "customer_id", "amount").groupBy(
+        "customer_id", period_start("bill_date").alias("month_start")).agg(
         F.sum("amount").cast("decimal(20,2)").alias("spend")
     )
     out = period_growth(m, "month_start", "spend", by=("customer_id",), prev_name="prev_spend")
@@ -135,7 +140,8 @@ def period_totals(df: DataFrame, date: str, values: dict[str, Column], grain: st
 
 
 def seasonal_usage(bills: DataFrame) -> DataFrame:
-    b = dated_bills(bills).withColumn("energy_type", F.upper(F.trim("energy_type")))
+    b = dated_bills(bills, "energy_type", "usage_kwh", "amount").withColumn(
+        "energy_type", F.upper(F.trim("energy_type")))
     return period_totals(
         b, "bill_date",
         {
@@ -160,7 +166,8 @@ def daily_usage_rolling_average(readings: DataFrame) -> DataFrame:
 
 
 def active_customer_trend(bills: DataFrame) -> DataFrame:
-    pairs = dated_bills(bills).select("customer_id", period_start("bill_date").alias("month_start")).distinct()
+    pairs = bills.where(F.col("bill_date").isNotNull()).select(
+        "customer_id", period_start("bill_date").alias("month_start")).distinct()
     m = pairs.groupBy("month_start").agg(F.count("customer_id").alias("active_customers"))
     w = Window.orderBy("month_start")
     out = m.withColumn("prev_active", F.lag("active_customers").over(w))
@@ -173,7 +180,7 @@ def active_customer_trend(bills: DataFrame) -> DataFrame:
 def billing_accuracy(bills: DataFrame, payments: DataFrame, grace: int = 30) -> DataFrame:
     """Per month: bills, bills not paid within ``grace`` days, rebills (bills
     repeating a customer and date that are not its lowest bill id), and rates."""
-    b = dated_bills(bills).select("bill_id", "customer_id", "bill_date")
+    b = dated_bills(bills, "customer_id")
     first_pay = payments.where(F.col("bill_id").isNotNull()).groupBy("bill_id").agg(
         F.min("payment_date").alias("first_payment")
     )
@@ -207,7 +214,7 @@ def running_balance(bills: DataFrame, key: str = "customer_id", date: str = "bil
     """Per bill: closing balance is the running total of amounts (NULL as 0)
     in (date, tiebreak) order; opening is the previous bill's closing, NULL at
     the first bill; change treats a NULL opening as 0."""
-    b = dated_bills(bills).select(key, tiebreak, date, amount).withColumn(
+    b = dated_bills(bills, key, amount, tiebreak).select(key, tiebreak, date, amount).withColumn(
         "_a", F.coalesce(F.col(amount), F.lit(0)).cast("decimal(20,2)")
     ).withColumn("month", F.trunc(date, "month"))
     monthly = _months_before(b.groupBy(key, "month").agg(F.sum("_a").alias("_mt")), key, "_mt")
@@ -232,7 +239,7 @@ def monthly_balance(bills: DataFrame, key: str = "customer_id", date: str = "bil
     """Per customer and month: the running balance on the month's first and
     last bill days (the opening includes the first day's bills) and their
     difference.  Built from daily and monthly sums; no row-level window."""
-    daily = dated_bills(bills).groupBy(key, date).agg(
+    daily = dated_bills(bills, key, amount).groupBy(key, date).agg(
         F.coalesce(F.sum(amount), F.lit(0)).cast("decimal(20,2)").alias("_d")
     ).withColumn("month", F.trunc(date, "month"))
     monthly = daily.groupBy(key, "month").agg(
