@@ -41,6 +41,10 @@ class StepAudit:
             n = int(self._pending.pop(step).get["rows"])
         else:
             n = written.count() if written is not None else 0
+        self.record_count(step, table, n)
+
+    def record_count(self, step: str, table: str, n: int) -> None:
+        """Record a step whose row count is already known."""
         if step in FINDING_STEPS:
             issue = "ROWS_FLAGGED" if n else "OK"
             details = f"{n} rows logged to {table}"

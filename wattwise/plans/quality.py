@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wattwise.operators.dedup import any_null, duplicate_keys, keep_latest, range_violation
@@ -131,23 +131,27 @@ def batch_summary(raw: DataFrame, loaded: DataFrame, as_of: dt.date = AS_OF, bat
 def validated_load(spark: SparkSession, raw: DataFrame, target_root: str, as_of: dt.date = AS_OF,
                    batch_id: int = BATCH_ID, run_ts: dt.datetime = RUN_TS, audit=None) -> dict[str, DataFrame]:
     """Run the whole load: write the clean readings for this batch and append
-    the error, duplicate, invalid and summary logs (each replacing its own
-    batch partition).  Returns the written tables read back.
+    the error, duplicate, invalid and summary logs (each published per batch).
+    Returns the written tables read back.
 
-    ``audit`` is an optional ``StepAudit`` that records one row per step.
+    Each step's row count is observed while its own write runs
+    (``DataFrame.observe``), so the summary row needs no further pass over
+    the raw table beyond its row count.  ``audit`` is an optional
+    ``StepAudit`` that records one row per step.
     """
     base = target_root.rstrip("/")
     outputs: dict[str, DataFrame] = {}
+    counts: dict[str, int] = {}
 
     def step(name: str, table: str, df: DataFrame) -> DataFrame:
-        df = df.drop("batch_id")
-        if audit is not None:
-            df = audit.watch(name, df)
+        obs = Observation(f"{name}_{batch_id}")
+        df = df.drop("batch_id").observe(obs, F.count(F.lit(1)).alias("rows"))
         back = publish_batch(df, f"{base}/{table}", batch_id).withColumn(
             "batch_id", F.lit(batch_id).cast("bigint")
         )
+        counts[name] = int(obs.get["rows"])
         if audit is not None:
-            audit.record(name, table, back)
+            audit.record_count(name, table, counts[name])
         outputs[table] = back
         return back
 
@@ -156,9 +160,14 @@ def validated_load(spark: SparkSession, raw: DataFrame, target_root: str, as_of:
     step("range_and_date_check", "invalid_data_log",
          invalid_log(raw, as_of, batch_id, run_ts).withColumnRenamed("batch_id", "source_batch_id")
          .withColumnRenamed("batch_id_run", "batch_id"))
-    loaded = step("load_clean", "customer_usage_main",
-                  clean_load(raw, as_of).withColumn("batch_id", F.lit(batch_id).cast("bigint")))
-    step("batch_summary", "batch_summary_log", batch_summary(raw, loaded, as_of, batch_id, run_ts))
+    step("load_clean", "customer_usage_main", clean_load(raw, as_of))
+    summary = spark.createDataFrame(
+        [(batch_id, raw.count(), counts["null_check"], counts["duplicate_check"],
+          counts["range_and_date_check"], counts["load_clean"], run_ts)],
+        "batch_id bigint, total_records bigint, null_count bigint, duplicate_count bigint, invalid_count bigint, "
+        "loaded_count bigint, processed_at timestamp_ntz",
+    )
+    step("batch_summary", "batch_summary_log", summary)
     return outputs
 
 
