@@ -19,6 +19,7 @@ CASES = [
     ("top_products_by_source", sales.run_top_products_by_source, q.TOP_PRODUCTS_BY_SOURCE_SQL),
     ("top_products_by_named_aggregate", sales.run_top_products_by_named_aggregate,
      q.TOP_PRODUCTS_BY_NAMED_AGGREGATE_SQL),
+    ("top_products_by_purchases", sales.run_top_products_by_purchases, q.TOP_PRODUCTS_BY_PURCHASES_SQL),
     ("products_above_average_price", sales.run_products_above_average_price, q.PRODUCTS_ABOVE_AVERAGE_PRICE_SQL),
     ("product_share_of_category", sales.run_product_share_of_category, q.PRODUCT_SHARE_OF_CATEGORY_SQL),
     ("monthly_sales_running_total", sales.run_monthly_sales_running_total, q.MONTHLY_SALES_RUNNING_TOTAL_SQL),

@@ -330,7 +330,8 @@ def run_top_products_by_purchases(spark: SparkSession, root: str) -> DataFrame:
     return run_top_products_by_source(spark, root, order_type=2)
 
 
-def run_top_products_by_named_aggregate(spark: SparkSession, root: str, agg: str = "max", n: int = 10) -> DataFrame:
+def run_top_products_by_named_aggregate(spark: SparkSession, root: str, agg: str = "max", n: int = 15) -> DataFrame:
+    """Top products by a named aggregate; the defaults are the maximum line total and the top 15."""
     return top_products_by(read_table(spark, root, "order_details"), read_table(spark, root, "products"), agg, n)
 
 

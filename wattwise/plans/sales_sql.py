@@ -71,7 +71,15 @@ SELECT * FROM (
   SELECT product_name, value, dense_rank() OVER (ORDER BY value DESC)::INT AS value_rank
   FROM (SELECT p.name AS product_name, max(d.line_total)::DECIMAL(38,6) AS value
         FROM (SELECT DISTINCT * FROM order_details) d JOIN products p ON p.product_id = d.product_id
-        GROUP BY p.name)) WHERE value_rank <= 10
+        GROUP BY p.name)) WHERE value_rank <= 15
+"""
+
+TOP_PRODUCTS_BY_PURCHASES_SQL = """
+SELECT * FROM (
+  SELECT product_name, total::DECIMAL(30,4) AS total, dense_rank() OVER (ORDER BY total DESC)::INT AS sales_rank
+  FROM (SELECT p.name AS product_name, sum(l.line_total) AS total
+        FROM purchase_lines l JOIN products p ON p.product_id = l.product_id GROUP BY p.name)
+  WHERE total IS NOT NULL) WHERE sales_rank <= 10
 """
 
 PRODUCTS_ABOVE_AVERAGE_PRICE_SQL = """
