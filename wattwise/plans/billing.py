@@ -70,9 +70,10 @@ def customer_monthly(clean: DataFrame) -> DataFrame:
     )
 
 
-def customer_activity(customers: DataFrame, bills: DataFrame) -> DataFrame:
+def customer_activity(customers: DataFrame, bills: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Per customer of the master, billed or not: last bill, bills, revenue,
-    missed payments, mean bill and mean usage over the raw (de-duplicated) bills."""
+    missed payments, mean bill and mean usage over the raw (de-duplicated)
+    bills.  ``carry`` names master columns to keep beside them."""
     per_customer = (
         distinct_bills(bills, "bill_date", "amount", "paid", "usage_kwh")
         .groupBy("customer_id")
@@ -86,10 +87,11 @@ def customer_activity(customers: DataFrame, bills: DataFrame) -> DataFrame:
         )
     )
     return (
-        customers.select("customer_id")
+        customers.select("customer_id", *carry)
         .join(per_customer, "customer_id", "left")
         .select(
             "customer_id",
+            *carry,
             "last_bill_date",
             F.coalesce("total_bills", F.lit(0)).cast("bigint").alias("total_bills"),
             F.col("total_revenue").cast("decimal(20,2)").alias("total_revenue"),
@@ -115,11 +117,10 @@ def churn_flags(customers: DataFrame, bills: DataFrame, as_of: dt.date = AS_OF,
                 days: int = 90, missed: int = 2) -> DataFrame:
     """Churned (1) when the last bill is more than ``days`` old at ``as_of`` or
     ``missed`` or more bills are unpaid; customers never billed are not churned."""
-    act = customer_activity(customers, bills)
+    act = customer_activity(customers, bills, carry=("tariff_plan",))
     is_churned = churn_rule(F.col("last_bill_date"), F.col("missed_payments"), as_of, days, missed)
     return (
-        act.join(customers.select("customer_id", "tariff_plan"), "customer_id", "left")
-        .withColumn("is_churned", is_churned)
+        act.withColumn("is_churned", is_churned)
         .select(
             "customer_id",
             "is_churned",
