@@ -265,3 +265,17 @@ def test_child_count_plans_agree(spark, root, via):
     base = sales.child_count(read_table(spark, root, "shop_orders"), read_table(spark, root, "order_details"), "group")
     other = sales.child_count(read_table(spark, root, "shop_orders"), read_table(spark, root, "order_details"), via)
     assert sorted(map(tuple, base.collect())) == sorted(map(tuple, other.collect()))
+
+
+def test_reports_come_sorted(spark, root):
+    from wattwise.plans import sales, timeseries as ts
+    years = [(r.order_year, r.territory) for r in sales.run_sales_by_year_territory(spark, root).collect()]
+    assert years == sorted(years)
+    rates = [r.churn_rate_pct for r in retention.run_churn_by_plan(spark, root).collect()]
+    assert rates == sorted(rates, reverse=True)
+    camp = [r.retention_rate for r in campaigns.run_campaign_performance(spark, root).collect()]
+    assert camp == sorted(camp, reverse=True)
+    months = [r.month_start for r in ts.run_revenue_month_over_month(spark, root).collect()]
+    assert months == sorted(months)
+    prices = [r.list_price for r in sales.run_products_above_average_price(spark, root).collect()]
+    assert prices == sorted(prices)

@@ -27,3 +27,14 @@ def define_view(df: DataFrame, name: str) -> DataFrame:
     """Name a query so that SQL and later queries can refer to it."""
     df.createOrReplaceTempView(name)
     return df.sparkSession.table(name)
+
+
+def sort_bounded(df: DataFrame, *order) -> DataFrame:
+    """Sort a result whose row count is bounded by its grouping domain (years
+    x territories, plans, campaigns, months).
+
+    Its rows are gathered into one partition and sorted there, which avoids
+    the sampling job of a range-partitioned global sort.  Use it only after
+    an aggregation to such a domain; large results use ``orderBy``.
+    """
+    return df.coalesce(1).sortWithinPartitions(*order)

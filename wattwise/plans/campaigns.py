@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattwise.functions import pct
+from wattwise.operators.tables import sort_bounded
 from wattwise.plans.billing import churn_flags
 from wattwise.sources.tables import read_table
 
@@ -58,7 +59,7 @@ def campaign_impact(offers: DataFrame, flags: DataFrame) -> DataFrame:
 
 
 def run_campaign_performance(spark: SparkSession, root: str) -> DataFrame:
-    return campaign_performance(read_table(spark, root, "campaign_offers")).orderBy(F.col("retention_rate").desc())
+    return sort_bounded(campaign_performance(read_table(spark, root, "campaign_offers")), F.col("retention_rate").desc())
 
 
 def run_campaign_churn_impact(spark: SparkSession, root: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattwise.functions import dec_ratio, double_ratio, pct, round_money
+from wattwise.operators.tables import sort_bounded
 from wattwise.plans.billing import AS_OF, churn_flags, customer_profile, flags_from_profile
 from wattwise.sources.sinks import materialize
 from wattwise.sources.tables import read_table
@@ -212,7 +213,7 @@ def _flags(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_churn_by_plan(spark: SparkSession, root: str) -> DataFrame:
-    return churn_by(_flags(spark, root), "tariff_plan").orderBy(F.col("churn_rate_pct").desc())
+    return sort_bounded(churn_by(_flags(spark, root), "tariff_plan"), F.col("churn_rate_pct").desc())
 
 
 def run_churn_by_region(spark: SparkSession, root: str) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from wattwise.functions import clean_name, full_name, money_text, yes_no
 from wattwise.operators.pivot import pivot, pivot_values_from, string_list
 from wattwise.operators.ranking import top_n_dense
-from wattwise.operators.tables import define_view
+from wattwise.operators.tables import define_view, sort_bounded
 from wattwise.sources.tables import read_table
 
 # Product categories reported by the static category pivot, in report order.
@@ -274,7 +274,7 @@ def _lines(spark: SparkSession, root: str, cols=("line_total",)) -> DataFrame:
 
 
 def run_sales_by_year_territory(spark: SparkSession, root: str) -> DataFrame:
-    return sales_by_year_territory(_lines(spark, root)).orderBy("order_year", "territory")
+    return sort_bounded(sales_by_year_territory(_lines(spark, root)), "order_year", "territory")
 
 
 def run_sales_lines_with_group_total(spark: SparkSession, root: str) -> DataFrame:

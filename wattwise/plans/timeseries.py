@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattwise.functions import pct
+from wattwise.operators.tables import sort_bounded
 from wattwise.sources.tables import read_table
 
 GRAINS = {"month": "month", "quarter": "quarter", "year": "year"}
@@ -266,7 +267,7 @@ def run_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_revenue_month_over_month(spark: SparkSession, root: str) -> DataFrame:
-    return revenue_month_over_month(_bills(spark, root)).orderBy("month_start")
+    return sort_bounded(revenue_month_over_month(_bills(spark, root)), "month_start")
 
 
 def run_customer_month_over_month(spark: SparkSession, root: str) -> DataFrame:
