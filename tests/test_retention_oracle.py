@@ -4,6 +4,7 @@ from tests.oracle import assert_same, duck
 from wattwise.plans import campaigns, retention, retention_sql
 
 CASES = [
+    ("customer_360_profile", retention.run_customer_360_profile, retention_sql.CUSTOMER_360_PROFILE_SQL),
     ("churn_by_plan", retention.run_churn_by_plan, retention_sql.CHURN_BY_PLAN_SQL),
     ("churn_by_region", retention.run_churn_by_region, retention_sql.CHURN_BY_REGION_SQL),
     ("churn_monthly_trend", retention.run_churn_monthly_trend, retention_sql.CHURN_MONTHLY_TREND_SQL),

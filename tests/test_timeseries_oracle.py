@@ -20,6 +20,7 @@ CASES = [
     ("usage_error_log", quality.run_usage_error_log, q.USAGE_ERROR_LOG_SQL),
     ("usage_duplicate_keys", quality.run_usage_duplicate_keys, q.USAGE_DUPLICATE_KEYS_SQL),
     ("usage_batch_summary", quality.run_usage_batch_summary, q.USAGE_BATCH_SUMMARY_SQL),
+    ("meter_reading_lateness", quality.run_meter_reading_lateness, q.METER_READING_LATENESS_SQL),
     ("daily_usage_rolling_average", timeseries.run_daily_usage_rolling_average, q.DAILY_USAGE_ROLLING_AVERAGE_SQL),
 ]
 

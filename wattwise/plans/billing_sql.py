@@ -98,7 +98,8 @@ PROFILE_SQL = f"""
 WITH b AS (SELECT DISTINCT * FROM bills),
 bs AS (SELECT customer_id, count(DISTINCT bill_id) AS n_bills, sum(amount) AS sum_bill,
               avg(amount) AS mean_bill_d, sum(amount) AS s_amt, count(amount) AS n_amt,
-              max(bill_date) AS last_bill_date, count(DISTINCT bill_date) AS bill_days
+              max(bill_date) AS last_bill_date, count(DISTINCT bill_date) AS bill_days,
+              count(*) FILTER (WHERE paid = false) AS missed
        FROM b GROUP BY customer_id),
 ps AS (SELECT customer_id, count(*) AS n_pay, sum(amount) AS sum_paid, count(amount) AS n_pamt,
               count(DISTINCT payment_date) AS pay_days
@@ -110,7 +111,8 @@ SELECT c.customer_id,
        c.tariff_plan, c.region, fl.is_churned AS churned,
        coalesce(bs.n_bills, 0) AS n_bills, bs.sum_bill, bs.n_amt, bs.last_bill_date,
        coalesce(bs.bill_days, 0) AS bill_days,
-       coalesce(ps.n_pay, 0) AS n_pay, ps.sum_paid, ps.n_pamt, coalesce(ps.pay_days, 0) AS pay_days
+       coalesce(ps.n_pay, 0) AS n_pay, ps.sum_paid, ps.n_pamt, coalesce(ps.pay_days, 0) AS pay_days,
+       coalesce(bs.missed, 0) AS missed
 FROM energy_customers c
 LEFT JOIN fl ON fl.customer_id = c.customer_id
 LEFT JOIN bs ON bs.customer_id = c.customer_id

@@ -18,6 +18,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from wattwise.functions import pct
 from wattwise.operators.dedup import any_null, duplicate_keys, keep_latest, range_violation
 from wattwise.sources.sinks import materialize, publish_batch
 from wattwise.sources.tables import read_table
@@ -211,3 +212,23 @@ def run_usage_batch_summary(spark: SparkSession, root: str) -> DataFrame:
     raw = _raw(spark, root)
     loaded = materialize(clean_load(raw), "customer_usage_main")
     return batch_summary(raw, loaded)
+
+
+def reading_lateness(raw: DataFrame, late_days: int = 10) -> DataFrame:
+    """Per load batch: readings received, readings that arrived ``late_days``
+    or more days after their reading date, the share that was late and the
+    greatest delay.  Sizes the backlog of late corrections per load."""
+    delay = F.datediff(F.to_date("updated_timestamp"), F.col("meter_reading_date"))
+    per = raw.groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.count_if(delay >= late_days).alias("late_readings"),
+        F.max(delay).alias("max_delay_days"),
+    )
+    return per.select(
+        "batch_id", F.col("readings").cast("bigint"), F.col("late_readings").cast("bigint"),
+        pct("late_readings", "readings").alias("late_pct"), F.col("max_delay_days").cast("int"),
+    )
+
+
+def run_meter_reading_lateness(spark: SparkSession, root: str) -> DataFrame:
+    return reading_lateness(_raw(spark, root))

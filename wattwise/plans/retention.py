@@ -212,6 +212,11 @@ def _flags(spark: SparkSession, root: str) -> DataFrame:
     return churn_flags(read_table(spark, root, "energy_customers"), read_table(spark, root, "bills"))
 
 
+def run_customer_360_profile(spark: SparkSession, root: str) -> DataFrame:
+    """The per-customer profile every retention programme reads."""
+    return _profile(spark, root)
+
+
 def run_churn_by_plan(spark: SparkSession, root: str) -> DataFrame:
     return sort_bounded(churn_by(_flags(spark, root), "tariff_plan"), F.col("churn_rate_pct").desc())
 

@@ -108,3 +108,13 @@ SELECT o.campaign_name,
 FROM campaign_offers o JOIN ({CHURN_FLAGS_SQL}) f ON f.customer_id = o.customer_id
 GROUP BY o.campaign_name
 """
+
+CUSTOMER_360_PROFILE_SQL = f"""
+SELECT customer_id, customer_name, tariff_plan, region, churned, n_bills::BIGINT AS n_bills,
+       sum_bill::DECIMAL(30,2) AS sum_bill,
+       CASE WHEN n_amt > 0 THEN sum_bill::DECIMAL(30,4) / n_amt END AS mean_bill,
+       last_bill_date, bill_days::BIGINT AS bill_days, n_pay::BIGINT AS n_pay, sum_paid::DECIMAL(30,2) AS sum_paid,
+       CASE WHEN n_pamt > 0 THEN sum_paid::DECIMAL(30,4) / n_pamt END AS mean_paid, pay_days::BIGINT AS pay_days,
+       missed::BIGINT AS missed_payments
+FROM ({PROFILE_SQL})
+"""

@@ -162,3 +162,12 @@ SELECT reading_date, daily_usage,
        avg(daily_usage::DOUBLE) OVER (ORDER BY reading_date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS rolling_avg_7
 FROM d
 """
+
+METER_READING_LATENESS_SQL = """
+SELECT batch_id, count(*)::BIGINT AS readings,
+       count(*) FILTER (WHERE updated_timestamp::DATE - meter_reading_date >= 10)::BIGINT AS late_readings,
+       round(100 * (count(*) FILTER (WHERE updated_timestamp::DATE - meter_reading_date >= 10))::DECIMAL(30,4)
+             / count(*), 2)::DECIMAL(10,2) AS late_pct,
+       max(updated_timestamp::DATE - meter_reading_date)::INT AS max_delay_days
+FROM meter_readings GROUP BY batch_id
+"""
