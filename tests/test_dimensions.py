@@ -12,6 +12,9 @@ CASES = [
     ("customer_dim_scd1_on_change", dimensions.run_customer_dim_scd1_on_change, q.CUSTOMER_DIM_SCD1_ON_CHANGE_SQL),
     ("customer_dim_multiple_current", dimensions.run_customer_dim_multiple_current,
      q.CUSTOMER_DIM_MULTIPLE_CURRENT_SQL),
+    ("customer_dim_scd2_load", dimensions.run_customer_dim_scd2_load, q.CUSTOMER_DIM_SCD2_LOAD_SQL),
+    ("customer_dim_scd2_null_end", dimensions.run_customer_dim_scd2_null_end, q.CUSTOMER_DIM_SCD2_NULL_END_SQL),
+    ("customer_dim_scd1_upsert", dimensions.run_customer_dim_scd1_upsert, q.CUSTOMER_DIM_SCD1_UPSERT_SQL),
 ]
 
 
