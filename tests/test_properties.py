@@ -59,3 +59,32 @@ def test_tiles_are_consecutive_and_balanced(spark, n, k):
     assert tiles == sorted(tiles) and tiles[0] == 1
     sizes = [tiles.count(t) for t in set(tiles)]
     assert max(sizes) - min(sizes) <= 1 and len(set(tiles)) == min(n, k)
+
+
+def test_approx_distinct_within_two_percent(spark, root):
+    from wattwise.plans import approx
+    bills = read_table(spark, root, "bills")
+    est = {r.month_start: r.approx_customers for r in approx.monthly_billed_customers(bills).collect()}
+    exact = {r.m: r.n for r in bills.where("bill_date IS NOT NULL").groupBy(F.trunc("bill_date", "month").alias("m"))
+             .agg(F.count_distinct("customer_id").alias("n")).collect()}
+    assert est.keys() == exact.keys()
+    close = sum(abs(est[m] - exact[m]) <= 0.02 * exact[m] for m in exact)
+    assert close >= 0.95 * len(exact)
+
+
+def test_approx_quantiles_rank_within_one_percent(spark, root):
+    from wattwise.plans import approx
+    loaded = quality.clean_load(read_table(spark, root, "meter_readings"))
+    out = approx.usage_quantiles(loaded).collect()
+    hot = loaded.groupBy("customer_id").count().orderBy(F.col("count").desc(), "customer_id").first().customer_id
+    values = {}
+    for r in loaded.select("customer_id", "usage_kwh").collect():
+        values.setdefault("hot" if r.customer_id == hot else "other", []).append(r.usage_kwh)
+    assert {(r.customer_class, r.p) for r in out} == {(c, p) for c in ("hot", "other") for p in (0.5, 0.9, 0.99)}
+    for r in out:
+        vals = sorted(values[r.customer_class])
+        n = len(vals)
+        below = sum(v < r.usage_q for v in vals)
+        at_or_below = sum(v <= r.usage_q for v in vals)
+        target = r.p * n
+        assert below - 0.01 * n <= target <= at_or_below + 0.01 * n
