@@ -13,6 +13,7 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wattwise.session import work_dir
 
@@ -105,7 +106,8 @@ def publish_batch(df: DataFrame, table_root: str, batch_id: int) -> DataFrame:
 
 
 def read_batches(spark: SparkSession, table_root: str) -> DataFrame | None:
-    """All published batches of a log written with ``publish_batch``."""
+    """All published batches of a log written with ``publish_batch``, with
+    their ``batch_id``."""
     fs, root = _fs(spark, table_root)
     if not fs.exists(root):
         return None
@@ -115,7 +117,8 @@ def read_batches(spark: SparkSession, table_root: str) -> DataFrame | None:
         if status.isDirectory() and name.startswith("batch_id="):
             df = read_snapshot(spark, status.getPath().toString())
             if df is not None:
-                frames.append(df)
+                batch = int(name.split("=", 1)[1])
+                frames.append(df.drop("batch_id").withColumn("batch_id", F.lit(batch).cast("bigint")))
     if not frames:
         return None
     out = frames[0]

@@ -32,3 +32,38 @@ def ingest_files(spark: SparkSession, src: str, dst: str, checkpoint: str, schem
     writer = stream.writeStream.format("parquet").option("checkpointLocation", checkpoint).option("path", dst)
     writer = writer.trigger(availableNow=True) if interval is None else writer.trigger(processingTime=interval)
     return writer.start()
+
+
+def start_validated_ingest(spark: SparkSession, src: str, target_root: str, checkpoint: str, schema: StructType,
+                           as_of=None, archive: str | None = None, interval: str | None = "60 seconds",
+                           max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Land, validate and load in one stream: every micro-batch of newly
+    arrived CSV files is one load batch, numbered by the micro-batch id.
+
+    The batch runs the validated load (keep latest per key, rules, error,
+    duplicate, invalid and summary logs) and publishes each output under its
+    batch id, so a micro-batch replayed after a failure replaces its own
+    rows instead of adding them again.
+    """
+    import datetime as dt
+
+    from wattwise.plans.quality import AS_OF, validated_load
+
+    day = as_of or AS_OF
+
+    def load(batch, batch_id: int) -> None:
+        validated_load(batch.sparkSession, batch, target_root, day, batch_id=int(batch_id),
+                       run_ts=dt.datetime.now().replace(microsecond=0))
+
+    reader = (
+        spark.readStream.schema(schema).option("header", True)
+        .option("pathGlobFilter", "*.csv")
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+    )
+    if archive is not None:
+        reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive)
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    writer = reader.csv(src).writeStream.option("checkpointLocation", checkpoint).foreachBatch(load)
+    writer = writer.trigger(availableNow=True) if interval is None else writer.trigger(processingTime=interval)
+    return writer.start()
