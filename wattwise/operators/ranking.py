@@ -19,18 +19,23 @@ from pyspark.sql import functions as F
 from wattwise.session import cut_lineage
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
+ROWS_PER_RANGE = 200_000  # target rows per range partition when the row count is known
 
 
 def positions(df: DataFrame, order_by: Sequence[Column], name: str = "position",
-              partitions: int | None = None) -> DataFrame:
+              partitions: int | None = None, rows: int | None = None) -> DataFrame:
     """Add ``name``: the exact 1-based position of each row in ``order_by`` order.
 
     ``order_by`` must make the order total (end it with a unique key).  The
     numbered frame is checkpointed once, so the sampled range boundaries and
-    the ids cannot change between the count and the final read.
+    the ids cannot change between the count and the final read.  With a
+    known row count, the number of ranges follows it (about
+    ``ROWS_PER_RANGE`` rows each, at most the shuffle partition setting).
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if partitions is None and rows is not None:
+        n = max(1, min(n, -(-rows // ROWS_PER_RANGE)))
     numbered = (
         df.repartitionByRange(max(n, 1), *order_by)
         .sortWithinPartitions(*order_by)
@@ -72,7 +77,7 @@ def with_tiles(df: DataFrame, orders: dict[str, Sequence[Column]], tiles: int =
     out = cut_lineage(df)
     total = out.count()
     for name, order in orders.items():
-        out = positions(out, order, "_ww_pos")
+        out = positions(out, order, "_ww_pos", rows=total)
         out = out.withColumn(name, tile_of(F.col("_ww_pos"), F.lit(total), tiles)).drop("_ww_pos")
     return out
 

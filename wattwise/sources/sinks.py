@@ -23,16 +23,21 @@ CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
 def materialize(df: DataFrame, name: str, spark: SparkSession | None = None,
-                partition_by: Sequence[str] = ()) -> DataFrame:
+                partition_by: Sequence[str] = (), temp: bool = False) -> DataFrame:
     """Write ``df`` as a parquet table under the shared work folder and return
-    a frame that reads it back (lineage cut, later stages reuse the files)."""
+    a frame that reads it back (lineage cut, later stages reuse the files).
+    With ``temp`` the result is also registered as a session view ``name``,
+    the way a temporary table is used by later SQL."""
     spark = spark or df.sparkSession
     path = work_dir(spark, "tables", name, uuid.uuid4().hex[:12])
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return spark.read.parquet(path)
+    out = spark.read.parquet(path)
+    if temp:
+        out.createOrReplaceTempView(name)
+    return out
 
 
 def _fs(spark: SparkSession, path: str):
