@@ -69,19 +69,14 @@ def test_rfm_best_customer_scores_15(spark):
 
 
 def test_tile_rule_matches_ntile(spark):
-    import pandas as pd
     for n in range(1, 61):
         df = spark.range(1, n + 1).select(F.col("id").alias("i"))
         got = [r.t for r in df.select(tile_of(F.col("i"), F.lit(n), 5).alias("t")).orderBy("i").collect()]
-        want = [((i - 1) * 5) // n + 1 if False else None for i in range(1, n + 1)]
-        s = pd.Series(range(n))
-        want = list(pd.qcut(s.rank(method="first"), 5, labels=False) + 1) if n >= 5 else None
         q, r = divmod(n, 5)
-        exp = []
+        want = []
         for k in range(5):
-            exp += [k + 1] * (q + (1 if k < r else 0))
-        assert got == exp
-        del want
+            want += [k + 1] * (q + (1 if k < r else 0))
+        assert got == want
 
 
 def test_positions_exact_and_distributed(spark):

@@ -8,7 +8,6 @@ with no such setting gets a folder of its own, created once per session.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -83,11 +82,3 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
-
-def local_path(path: str) -> str:
-    """Strip a file: scheme so that Python file APIs can use the path."""
-    return path[5:] if path.startswith("file:") else path
-
-
-def is_local_path(path: str) -> bool:
-    return path.startswith("/") or path.startswith("file:") or os.path.isabs(path)
