@@ -53,3 +53,13 @@ def test_positions_use_range_partitioning(spark, root):
     numbered = df.repartitionByRange(4, "v", "id")
     assert "rangepartitioning" in numbered._jdf.queryExecution().executedPlan().toString().lower()
     assert positions(df, [F.col("v"), F.col("id")]).count() == 1000
+
+
+def test_dimension_broadcast_follows_its_size(spark, root):
+    from wattwise.operators.tables import estimated_bytes, join_dimension
+    fact = spark.read.parquet(f"{root}/bills.parquet")
+    dim = spark.read.parquet(f"{root}/energy_customers.parquet").select("customer_id", "state")
+    assert estimated_bytes(dim) is not None
+    small = join_dimension(fact, dim, "customer_id")._jdf.queryExecution().optimizedPlan().toString()
+    big = join_dimension(fact, dim, "customer_id", max_broadcast_bytes=1)._jdf.queryExecution().optimizedPlan().toString()
+    assert "broadcast" in small.lower() and "broadcast" not in big.lower()

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattwise.functions import full_name
+from wattwise.operators.tables import join_dimension
 from wattwise.sources.sinks import materialize
 from wattwise.sources.tables import read_table
 
@@ -41,8 +42,7 @@ def clean_billing(bills: DataFrame, customers: DataFrame) -> DataFrame:
     state trimmed with empty -> NULL.  Repeated rows stay repeated."""
     cust = customers.select("customer_id", "state")
     return (
-        bills.where(F.col("bill_date").isNotNull())
-        .join(cust, "customer_id", "inner")
+        join_dimension(bills.where(F.col("bill_date").isNotNull()), cust, "customer_id", "inner")
         .select(
             "bill_id",
             "customer_id",
