@@ -46,8 +46,10 @@ def usage_quantiles(readings: DataFrame, quantiles=QUANTILES, accuracy: int = 10
 
 
 def run_monthly_billed_customers_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct billed customers per month."""
     return monthly_billed_customers(read_table(spark, root, "bills"))
 
 
 def run_usage_quantiles_approx(spark: SparkSession, root: str, as_of: dt.date = dt.date(2025, 1, 1)) -> DataFrame:
+    """Approximate usage quantiles for the largest customer and for everyone else."""
     return usage_quantiles(clean_load(read_table(spark, root, "meter_readings"), as_of))

@@ -219,15 +219,18 @@ def run_bills_cleanse(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_customer_monthly_billing(spark: SparkSession, root: str) -> DataFrame:
+    """Per customer and month: spend, distinct bills, usage and last bill date from cleansed bills."""
     bills, customers = _read(spark, root, "bills", "energy_customers")
     return customer_monthly(clean_billing(bills, customers))
 
 
 def run_customer_billing_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Per customer of the master, billed or not: last bill, bills, revenue, unpaid bills, mean bill and usage."""
     bills, customers = _read(spark, root, "bills", "energy_customers")
     return customer_activity(customers, bills)
 
 
 def run_churn_flags(spark: SparkSession, root: str) -> DataFrame:
+    """Churn flag per customer: unbilled for more than 90 days, or two or more unpaid bills."""
     bills, customers = _read(spark, root, "bills", "energy_customers")
     return churn_flags(customers, bills)

@@ -34,9 +34,11 @@ def order_business_days(orders: DataFrame, cal: DataFrame, year: int = 2024) ->
 
 
 def run_business_calendar(spark: SparkSession, root: str) -> DataFrame:
+    """Calendar over every order and ship date with weekend and holiday flags."""
     return order_calendar(read_table(spark, root, "shop_orders"))
 
 
 def run_order_business_days(spark: SparkSession, root: str, year: int = 2024) -> DataFrame:
+    """Business days from order to ship date for the orders of one year."""
     orders = read_table(spark, root, "shop_orders")
     return order_business_days(orders, order_calendar(orders), year)

@@ -59,9 +59,11 @@ def campaign_impact(offers: DataFrame, flags: DataFrame) -> DataFrame:
 
 
 def run_campaign_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Per campaign: customers targeted, acceptances, acceptance rate and revenue, best first."""
     return sort_bounded(campaign_performance(read_table(spark, root, "campaign_offers")), F.col("retention_rate").desc())
 
 
 def run_campaign_churn_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Per campaign: targeted customers now churned or active, and the active share."""
     flags = churn_flags(read_table(spark, root, "energy_customers"), read_table(spark, root, "bills"))
     return campaign_impact(read_table(spark, root, "campaign_offers"), flags)

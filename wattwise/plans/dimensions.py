@@ -73,25 +73,30 @@ def run_customer_changes_extract(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_customer_dim_scd2_load(spark: SparkSession, root: str) -> DataFrame:
+    """Type 2 load of the customer dimension (name and address tracked), published as a new snapshot."""
     dim, updates = _inputs(spark, root)
     return publish_snapshot(load_scd2(dim, updates), fresh_dir(spark, "dim_customer"))
 
 
 def run_customer_dim_scd2_null_end(spark: SparkSession, root: str) -> DataFrame:
+    """Type 2 load tracking four attributes with NULL open ends, published as a new snapshot."""
     dim, updates = _inputs(spark, root)
     return publish_snapshot(load_scd2_null_end(dim, updates), fresh_dir(spark, "dim_customer_null_end"))
 
 
 def run_customer_dim_scd1_on_change(spark: SparkSession, root: str) -> DataFrame:
+    """Type 1 overwrite of name and address wherever staged values differ."""
     dim, updates = _inputs(spark, root)
     return load_scd1_on_change(dim, updates)
 
 
 def run_customer_dim_scd1_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Type 1 overwrite where staging is newer, inserting unseen customers."""
     dim, updates = _inputs(spark, root)
     return load_scd1_upsert(dim, updates)
 
 
 def run_customer_dim_multiple_current(spark: SparkSession, root: str) -> DataFrame:
+    """Customers with more than one current version."""
     dim, _ = _inputs(spark, root)
     return multiple_current(dim).select(KEY, F.col("current_count").cast("bigint"))

@@ -96,6 +96,7 @@ def run_orders_delta_copy(spark: SparkSession, root: str, cutoff: dt.date = DELT
 
 
 def run_orders_orphan_check(spark: SparkSession, root: str) -> DataFrame:
+    """Order lines whose order, buyer or product has no parent row."""
     return orphan_lines(
         read_table(spark, root, "order_details"), read_table(spark, root, "shop_orders"),
         read_table(spark, root, "energy_customers"), read_table(spark, root, "products"),
@@ -103,6 +104,7 @@ def run_orders_orphan_check(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_dataset_size_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, data files and bytes per warehouse table, largest first."""
     return table_inventory(spark, root, WAREHOUSE_TABLES)
 
 

@@ -197,18 +197,22 @@ def run_load_step_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_usage_error_log(spark: SparkSession, root: str) -> DataFrame:
+    """Error-log rows for raw readings missing a customer, date or usage."""
     return error_log(_raw(spark, root))
 
 
 def run_usage_duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Reading keys (customer, date) seen more than once, with their counts."""
     return duplicate_keys(_raw(spark, root), KEYS)
 
 
 def run_usage_invalid_log(spark: SparkSession, root: str) -> DataFrame:
+    """Quarantine rows for readings out of range or dated in the future."""
     return invalid_log(_raw(spark, root))
 
 
 def run_usage_batch_summary(spark: SparkSession, root: str) -> DataFrame:
+    """One audit row of raw, failing, duplicated, invalid and loaded readings."""
     raw = _raw(spark, root)
     loaded = materialize(clean_load(raw), "customer_usage_main")
     return batch_summary(raw, loaded)
@@ -231,4 +235,5 @@ def reading_lateness(raw: DataFrame, late_days: int = 10) -> DataFrame:
 
 
 def run_meter_reading_lateness(spark: SparkSession, root: str) -> DataFrame:
+    """Per load batch: readings, late readings, their share and the greatest delay."""
     return reading_lateness(_raw(spark, root))

@@ -218,38 +218,47 @@ def run_customer_360_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_churn_by_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Customers, churned customers and churn percentage per tariff plan, highest churn first."""
     return sort_bounded(churn_by(_flags(spark, root), "tariff_plan"), F.col("churn_rate_pct").desc())
 
 
 def run_churn_by_region(spark: SparkSession, root: str) -> DataFrame:
+    """Mean bill, mean payment and churn percentage per region for customers with bills and payments."""
     return churn_by_region(_profile(spark, root))
 
 
 def run_churn_monthly_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each month's previously billed customers who were not billed in the month."""
     return churn_monthly_trend(read_table(spark, root, "bills"))
 
 
 def run_recoverable_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Churned customers with bills and payments and their recovery chance from the bill's age."""
     return recoverable(_profile(spark, root))
 
 
 def run_discount_targets(spark: SparkSession, root: str) -> DataFrame:
+    """Churned customers whose mean bill exceeds their mean payment by more than 50."""
     return discount_targets(_profile(spark, root))
 
 
 def run_tariff_actions(spark: SparkSession, root: str) -> DataFrame:
+    """Plan-switch recommendation for every tariff plan above the churn threshold."""
     return tariff_actions(_flags(spark, root))
 
 
 def run_feedback_targets(spark: SparkSession, root: str) -> DataFrame:
+    """Churned customers unbilled for over 120 days who paid more than 1000 in all."""
     return feedback_targets(_profile(spark, root))
 
 
 def run_autopay_targets(spark: SparkSession, root: str) -> DataFrame:
+    """Churned customers who paid on fewer than 80% of their billing dates."""
     return autopay_targets(_profile(spark, root))
 
 
 def run_payment_ratio_by_segment(spark: SparkSession, root: str) -> DataFrame:
+    """Total paid over total billed per region and tariff plan."""
     return payment_ratio(_profile(spark, root))
 
 
@@ -260,6 +269,7 @@ def run_retention_action_list(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_retention_strategy_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct target customers per retention strategy."""
     return strategy_summary(run_retention_action_list(spark, root))
 
 

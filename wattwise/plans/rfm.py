@@ -111,20 +111,24 @@ def _scores(spark: SparkSession, root: str, literal: bool = False) -> DataFrame:
 
 
 def run_rfm_base(spark: SparkSession, root: str) -> DataFrame:
+    """Per customer: days since the last bill, number of bills and total spend."""
     bills = read_table(spark, root, "bills")
     customers = read_table(spark, root, "energy_customers")
     return rfm_base(customer_monthly(clean_billing(bills, customers)))
 
 
 def run_rfm_quintile_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Recency, frequency and spend quintiles (1 worst to 5 best) and their sum."""
     return _scores(spark, root)
 
 
 def run_rfm_segments(spark: SparkSession, root: str) -> DataFrame:
+    """Value segment of each scored customer from the total RFM score."""
     return rfm_segments(_scores(spark, root))
 
 
 def run_segment_campaign_actions(spark: SparkSession, root: str) -> DataFrame:
+    """The campaign action of each scored customer's value segment."""
     return segment_actions(rfm_segments(_scores(spark, root)))
 
 

@@ -274,14 +274,17 @@ def _lines(spark: SparkSession, root: str, cols=("line_total",)) -> DataFrame:
 
 
 def run_sales_by_year_territory(spark: SparkSession, root: str) -> DataFrame:
+    """Sales per order year and territory, sorted."""
     return sort_bounded(sales_by_year_territory(_lines(spark, root)), "order_year", "territory")
 
 
 def run_sales_lines_with_group_total(spark: SparkSession, root: str) -> DataFrame:
+    """Each sales line beside its order-year and territory total (aggregate and join back)."""
     return lines_with_group_total(_lines(spark, root))
 
 
 def run_sales_lines_with_group_total_window(spark: SparkSession, root: str) -> DataFrame:
+    """Each sales line beside its order-year and territory total (partitioned window)."""
     return lines_with_group_total_window(_lines(spark, root))
 
 
@@ -290,43 +293,53 @@ def _child(spark: SparkSession, root: str, via: str) -> DataFrame:
 
 
 def run_multi_quantity_lines_per_order(spark: SparkSession, root: str) -> DataFrame:
+    """Per order, its distinct lines with quantity above one (aggregate and left join)."""
     return _child(spark, root, "group")
 
 
 def run_multi_quantity_lines_subquery(spark: SparkSession, root: str) -> DataFrame:
+    """The per-order count written as a correlated scalar subquery."""
     return _child(spark, root, "subquery")
 
 
 def run_multi_quantity_lines_window(spark: SparkSession, root: str) -> DataFrame:
+    """The per-order count written as a window count and distinct rows."""
     return _child(spark, root, "window")
 
 
 def run_category_sales_pivot(spark: SparkSession, root: str) -> DataFrame:
+    """Sales per order year with one column per listed category (NULL where none)."""
     return category_pivot(_lines(spark, root, _PIVOT_COLS), read_table(spark, root, "products"))
 
 
 def run_category_sales_pivot_zero_fill(spark: SparkSession, root: str) -> DataFrame:
+    """The category pivot with conditional sums (0 where none)."""
     return category_pivot(_lines(spark, root, _PIVOT_COLS), read_table(spark, root, "products"), fill=0)
 
 
 def run_category_sales_pivot_dynamic(spark: SparkSession, root: str) -> DataFrame:
+    """The category pivot with every category of the product master as a column."""
     return category_pivot_dynamic(_lines(spark, root, _PIVOT_COLS), read_table(spark, root, "products"))
 
 
 def run_order_line_total_lists(spark: SparkSession, root: str) -> DataFrame:
+    """Each order's line totals as one ordered, comma-separated text."""
     return line_total_lists(read_table(spark, root, "order_details"))
 
 
 def run_top_products_by_sales(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    """Product names whose total sales have dense rank at most n."""
     return top_products(read_table(spark, root, "order_details"), read_table(spark, root, "products"), n)
 
 
 def run_top_products_by_source(spark: SparkSession, root: str, order_type: int = 1, n: int = 10) -> DataFrame:
+    """Top product names by sales (order type 1) or by purchases (any other type)."""
     return top_products_for(read_table(spark, root, "order_details"), read_table(spark, root, "purchase_lines"),
                             read_table(spark, root, "products"), order_type, n)
 
 
 def run_top_products_by_purchases(spark: SparkSession, root: str) -> DataFrame:
+    """Top product names by purchase line totals."""
     return run_top_products_by_source(spark, root, order_type=2)
 
 
@@ -336,32 +349,39 @@ def run_top_products_by_named_aggregate(spark: SparkSession, root: str, agg: str
 
 
 def run_products_above_average_price(spark: SparkSession, root: str) -> DataFrame:
+    """Products priced above the mean list price, cheapest first."""
     return above_average(read_table(spark, root, "products"))
 
 
 def run_product_share_of_category(spark: SparkSession, root: str) -> DataFrame:
+    """Each product's percentage of its category's sales."""
     return share_of_category(read_table(spark, root, "order_details"), read_table(spark, root, "products"))
 
 
 def run_monthly_sales_running_total(spark: SparkSession, root: str) -> DataFrame:
+    """Shop sales per month and their running total."""
     return monthly_running_total(_lines(spark, root))
 
 
 def run_order_lines_enriched(spark: SparkSession, root: str) -> DataFrame:
+    """Order lines with their order, product, subcategory and category."""
     return enrich_lines(read_table(spark, root, "order_details"), read_table(spark, root, "shop_orders"),
                         read_table(spark, root, "products"))
 
 
 def run_orders_page_after_key(spark: SparkSession, root: str, start: int | None = None, n: int = 100) -> DataFrame:
+    """The first n shop orders by id after a starting id."""
     return first_n(read_table(spark, root, "shop_orders"), n, start).select(
         "order_id", "customer_id", "order_date", "total_due"
     )
 
 
 def run_transactions_clean(spark: SparkSession, root: str) -> DataFrame:
+    """Shop orders as transactions with cleaned customer names and a discount flag."""
     return clean_transactions(transactions(read_table(spark, root, "shop_orders"),
                                            read_table(spark, root, "energy_customers")))
 
 
 def run_customer_spend_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per shop customer: mean spend, transactions and total discount."""
     return customer_spend(run_transactions_clean(spark, root))

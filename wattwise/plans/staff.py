@@ -22,12 +22,15 @@ def nth_highest_by_department(staff: DataFrame, n: int = 2, method: str = "dense
 
 
 def run_nth_highest_salary(spark: SparkSession, root: str, n: int = 2) -> DataFrame:
+    """The employee in position n by salary, ties in separate positions."""
     return nth_highest(read_table(spark, root, "staff"), n)
 
 
 def run_nth_highest_salary_by_department(spark: SparkSession, root: str, n: int = 2) -> DataFrame:
+    """Per department, the employees at the n-th highest distinct salary."""
     return nth_highest_by_department(read_table(spark, root, "staff"), n, "dense_rank")
 
 
 def run_nth_rank_salary_by_department(spark: SparkSession, root: str, n: int = 2) -> DataFrame:
+    """Per department, the employees whose salary rank (with gaps) is n."""
     return nth_highest_by_department(read_table(spark, root, "staff"), n, "rank")

@@ -263,54 +263,67 @@ def _bills(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Billed revenue per month with the month's first and last day."""
     return monthly_revenue(_bills(spark, root))
 
 
 def run_revenue_month_over_month(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly revenue beside the previous observed month's, with change and percentage."""
     return sort_bounded(revenue_month_over_month(_bills(spark, root)), "month_start")
 
 
 def run_customer_month_over_month(spark: SparkSession, root: str) -> DataFrame:
+    """Per customer, monthly spend beside the previous observed month's, with change."""
     return customer_month_over_month(_bills(spark, root))
 
 
 def run_revenue_year_to_date(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue per month and its running total within the calendar year."""
     return revenue_year_to_date(_bills(spark, root))
 
 
 def run_revenue_prior_year_to_date(spark: SparkSession, root: str) -> DataFrame:
+    """Year-to-date revenue beside the previous year's at the same month."""
     return revenue_prior_year_to_date(_bills(spark, root))
 
 
 def run_revenue_quarter_to_date(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue per month and its running total within the calendar quarter."""
     return revenue_quarter_to_date(_bills(spark, root))
 
 
 def run_revenue_year_over_year(spark: SparkSession, root: str) -> DataFrame:
+    """Each month's revenue against the same month a year earlier."""
     return revenue_year_over_year(_bills(spark, root))
 
 
 def run_seasonal_usage(spark: SparkSession, root: str) -> DataFrame:
+    """Usage and revenue per quarter and energy type."""
     return seasonal_usage(_bills(spark, root))
 
 
 def run_active_customers_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct billed customers per month beside the previous month's count."""
     return active_customer_trend(_bills(spark, root))
 
 
 def run_billing_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """Per month: bills, bills paid late or never, rebills and their rates."""
     return billing_accuracy(_bills(spark, root), read_table(spark, root, "payments"))
 
 
 def run_balance_per_bill(spark: SparkSession, root: str) -> DataFrame:
+    """Opening and closing running balance of each customer at each bill."""
     return running_balance(_bills(spark, root))
 
 
 def run_balance_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Per customer and month: running balance on the first and last bill days."""
     return monthly_balance(_bills(spark, root))
 
 
 def run_daily_usage_rolling_average(spark: SparkSession, root: str, as_of: dt.date = dt.date(2025, 1, 1)) -> DataFrame:
+    """Daily usage of the validated readings and its mean over the last seven observed days."""
     from wattwise.plans.quality import clean_load
 
     return daily_usage_rolling_average(clean_load(read_table(spark, root, "meter_readings"), as_of))
