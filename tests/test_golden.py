@@ -274,3 +274,21 @@ def test_reports_come_sorted(spark, root):
     assert months == sorted(months)
     prices = [r.list_price for r in sales.run_products_above_average_price(spark, root).collect()]
     assert prices == sorted(prices)
+
+
+def test_region_literal_weights_equal_a_fan_out_join(spark):
+    """With no NULL amounts, the literal figures equal averaging over every
+    (bill, payment) pair of a customer, computed here by brute force."""
+    bills = [(1, 1, dt.date(2024, 1, 1), "Gas", D(1), D(100), True), (2, 1, dt.date(2024, 2, 1), "Gas", D(1), D(50), True),
+             (3, 2, dt.date(2024, 1, 1), "Gas", D(1), D(30), False)]
+    pays = [(1, None, 1, dt.date(2024, 1, 5), D(80), "Card"), (2, None, 2, dt.date(2024, 1, 5), D(10), "Card"),
+            (3, None, 2, dt.date(2024, 1, 6), D(20), "Card"), (4, None, 2, dt.date(2024, 1, 7), D(30), "Card")]
+    prof = billing.customer_profile(_cust(spark, [1, 2]), spark.createDataFrame(bills, BILLS),
+                                    spark.createDataFrame(pays, PAYMENTS))
+    lit = retention.churn_by_region(prof, literal=True).collect()[0]
+    pairs = [(b, p) for b in bills for p in pays if b[1] == p[2]]
+    avg_bill = sum(b[5] for b, _ in pairs) / len(pairs)
+    avg_pay = sum(p[4] for _, p in pairs) / len(pairs)
+    assert lit.avg_bill == round(avg_bill, 2) and lit.avg_payment == round(avg_pay, 2)
+    plain = retention.churn_by_region(prof).collect()[0]
+    assert plain.avg_bill == round(D(180) / 3, 2) and plain.avg_payment == round(D(140) / 4, 2)
