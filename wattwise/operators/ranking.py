@@ -70,11 +70,13 @@ def tile_of(position: Column, total: Column, tiles: int) -> Column:
     return t.cast("int")
 
 
-def with_tiles(df: DataFrame, orders: dict[str, Sequence[Column]], tiles: int = 5) -> DataFrame:
+def with_tiles(df: DataFrame, orders: dict[str, Sequence[Column]], tiles: int = 5,
+               checkpoint_input: bool = True) -> DataFrame:
     """Add one NTILE-style column per entry of ``orders`` (name -> total order),
     computed with distributed exact positions.  The input is checkpointed
-    once so the count and every ordering read the same rows."""
-    out = cut_lineage(df)
+    once so the count and every ordering read the same rows; a caller whose
+    input is already read from written files can skip that."""
+    out = cut_lineage(df) if checkpoint_input else df
     total = out.count()
     for name, order in orders.items():
         out = positions(out, order, "_ww_pos", rows=total)

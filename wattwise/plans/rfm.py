@@ -47,7 +47,7 @@ def rfm_base(monthly: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
     )
 
 
-def rfm_scores(base: DataFrame, tiles: int = 5, literal: bool = False) -> DataFrame:
+def rfm_scores(base: DataFrame, tiles: int = 5, literal: bool = False, checkpoint_input: bool = True) -> DataFrame:
     """Quintile per measure from 1 (worst) to 5 (best), ties broken by
     customer id, and their sum.  ``literal`` reverses the measure orders so
     the best customers get 1."""
@@ -59,7 +59,7 @@ def rfm_scores(base: DataFrame, tiles: int = 5, literal: bool = False) -> DataFr
         orders = {"r_score": [r.asc(), cid], "f_score": [f.desc(), cid], "m_score": [m.desc(), cid]}
     else:
         orders = {"r_score": [r.desc(), cid], "f_score": [f.asc(), cid], "m_score": [m.asc(), cid]}
-    scored = with_tiles(base, orders, tiles)
+    scored = with_tiles(base, orders, tiles, checkpoint_input)
     return scored.select(
         "customer_id", "recency", "frequency", "monetary_value", "r_score", "f_score", "m_score",
         (F.col("r_score") + F.col("f_score") + F.col("m_score")).cast("int").alias("total_rfm_score"),
@@ -139,6 +139,7 @@ def run_customer_value_churn_segments(spark: SparkSession, root: str, as_of: dt.
     customers = read_table(spark, root, "energy_customers")
     clean = materialize(clean_billing(bills, customers), "stg_billing")
     monthly = materialize(customer_monthly(clean), "customer_monthly")
-    scores = materialize(rfm_scores(rfm_base(monthly, as_of)), "rfm_customer_score")
+    base = materialize(rfm_base(monthly, as_of), "rfm_base")
+    scores = materialize(rfm_scores(base, checkpoint_input=False), "rfm_customer_score")
     flags = churn_flags(customers, bills, as_of)
     return materialize(value_churn_segments(scores, flags), "churn_rfm_segments")
