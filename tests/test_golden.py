@@ -292,3 +292,14 @@ def test_region_literal_weights_equal_a_fan_out_join(spark):
     assert lit.avg_bill == round(avg_bill, 2) and lit.avg_payment == round(avg_pay, 2)
     plain = retention.churn_by_region(prof).collect()[0]
     assert plain.avg_bill == round(D(180) / 3, 2) and plain.avg_payment == round(D(140) / 4, 2)
+
+
+def test_feedback_literal_uses_the_multiplied_total(spark):
+    old = AS_OF - dt.timedelta(days=200)
+    bills = [(k, 1, old - dt.timedelta(days=k), "Gas", D(1), D(100), True) for k in range(3)]
+    pays = [(1, None, 1, old, D(400), "Card")]
+    prof = billing.customer_profile(_cust(spark, [1]), spark.createDataFrame(bills, BILLS),
+                                    spark.createDataFrame(pays, PAYMENTS))
+    assert retention.feedback_targets(prof).count() == 0
+    lit = retention.feedback_targets(prof, literal=True).collect()
+    assert len(lit) == 1 and lit[0].total_paid == D(400)

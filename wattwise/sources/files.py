@@ -13,19 +13,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattwise.sources.sinks import hadoop_fs
 from wattwise.sources.tables import table_path
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
-
-
 def list_files(spark: SparkSession, folder: str, recursive: bool = True) -> list[tuple[str, str, int]]:
     """(name, full path, size in bytes) of the data files under ``folder``;
     hidden and marker files (``_SUCCESS``, ``.crc``) are skipped."""
-    fs, root = _fs(spark, folder)
+    fs, root = hadoop_fs(spark, folder)
     if not fs.exists(root):
         return []
     out = []

@@ -40,7 +40,8 @@ def materialize(df: DataFrame, name: str, spark: SparkSession | None = None,
     return out
 
 
-def _fs(spark: SparkSession, path: str):
+def hadoop_fs(spark: SparkSession, path: str):
+    """The Hadoop file system of ``path`` and the path object (any store Spark can read)."""
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
@@ -48,7 +49,7 @@ def _fs(spark: SparkSession, path: str):
 
 def write_text_file(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file through the Hadoop file system (works on any store)."""
-    fs, jpath = _fs(spark, path)
+    fs, jpath = hadoop_fs(spark, path)
     out = fs.create(jpath, True)
     try:
         out.write(bytearray(text.encode("utf-8")))
@@ -57,7 +58,7 @@ def write_text_file(spark: SparkSession, path: str, text: str) -> None:
 
 
 def read_text_file(spark: SparkSession, path: str) -> str | None:
-    fs, jpath = _fs(spark, path)
+    fs, jpath = hadoop_fs(spark, path)
     if not fs.exists(jpath):
         return None
     stream = fs.open(jpath)
@@ -113,7 +114,7 @@ def publish_batch(df: DataFrame, table_root: str, batch_id: int) -> DataFrame:
 def read_batches(spark: SparkSession, table_root: str) -> DataFrame | None:
     """All published batches of a log written with ``publish_batch``, with
     their ``batch_id``."""
-    fs, root = _fs(spark, table_root)
+    fs, root = hadoop_fs(spark, table_root)
     if not fs.exists(root):
         return None
     frames = []
