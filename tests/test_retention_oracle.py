@@ -16,6 +16,7 @@ CASES = [
     ("payment_ratio_by_segment", retention.run_payment_ratio_by_segment, retention_sql.PAYMENT_RATIO_BY_SEGMENT_SQL),
     ("retention_strategy_summary", retention.run_retention_strategy_summary,
      retention_sql.RETENTION_STRATEGY_SUMMARY_SQL),
+    ("unallocated_payments", retention.run_unallocated_payments, retention_sql.UNALLOCATED_PAYMENTS_SQL),
     ("campaign_performance", campaigns.run_campaign_performance, retention_sql.CAMPAIGN_PERFORMANCE_SQL),
     ("campaign_churn_impact", campaigns.run_campaign_churn_impact, retention_sql.CAMPAIGN_CHURN_IMPACT_SQL),
 ]

@@ -21,6 +21,7 @@ CASES = [
     ("usage_duplicate_keys", quality.run_usage_duplicate_keys, q.USAGE_DUPLICATE_KEYS_SQL),
     ("usage_batch_summary", quality.run_usage_batch_summary, q.USAGE_BATCH_SUMMARY_SQL),
     ("meter_reading_lateness", quality.run_meter_reading_lateness, q.METER_READING_LATENESS_SQL),
+    ("meter_usage_vs_billed", timeseries.run_meter_usage_vs_billed, q.METER_USAGE_VS_BILLED_SQL),
     ("daily_usage_rolling_average", timeseries.run_daily_usage_rolling_average, q.DAILY_USAGE_ROLLING_AVERAGE_SQL),
 ]
 

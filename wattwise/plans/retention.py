@@ -273,3 +273,34 @@ def run_retention_strategy_summary(spark: SparkSession, root: str) -> DataFrame:
     return strategy_summary(run_retention_action_list(spark, root))
 
 
+
+
+def unallocated_payments(payments: DataFrame, bills: DataFrame) -> DataFrame:
+    """Payments that cannot be matched to a bill, per month and channel:
+    those with no bill id and those whose bill id is unknown to billing.
+
+    Known bill ids are de-duplicated and joined on the bill id (unique per
+    bill, so no key is hot); the channel is compared trimmed and lower-cased.
+    """
+    known = bills.select("bill_id").where(F.col("bill_id").isNotNull()).distinct().withColumn("_known", F.lit(1))
+    p = payments.join(known, "bill_id", "left")
+    no_bill = F.col("bill_id").isNull()
+    unknown = F.col("bill_id").isNotNull() & F.col("_known").isNull()
+    return (
+        p.where(no_bill | unknown)
+        .groupBy(F.trunc("payment_date", "month").alias("month_start"),
+                 F.lower(F.trim("channel")).alias("channel"))
+        .agg(
+            F.count(F.lit(1)).alias("payments"),
+            F.count_if(no_bill).alias("without_bill"),
+            F.count_if(unknown).alias("unknown_bill"),
+            F.sum("amount").cast("decimal(20,2)").alias("amount"),
+        )
+        .select("month_start", "channel", F.col("payments").cast("bigint"), F.col("without_bill").cast("bigint"),
+                F.col("unknown_bill").cast("bigint"), "amount")
+    )
+
+
+def run_unallocated_payments(spark: SparkSession, root: str) -> DataFrame:
+    """Payments without a bill or with an unknown bill, per month and channel."""
+    return unallocated_payments(read_table(spark, root, "payments"), read_table(spark, root, "bills"))

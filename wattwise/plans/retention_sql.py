@@ -118,3 +118,13 @@ SELECT customer_id, customer_name, tariff_plan, region, churned, n_bills::BIGINT
        missed::BIGINT AS missed_payments
 FROM ({PROFILE_SQL})
 """
+
+UNALLOCATED_PAYMENTS_SQL = """
+SELECT date_trunc('month', p.payment_date)::DATE AS month_start, lower(trim(p.channel)) AS channel,
+       count(*)::BIGINT AS payments, count(*) FILTER (WHERE p.bill_id IS NULL)::BIGINT AS without_bill,
+       count(*) FILTER (WHERE p.bill_id IS NOT NULL)::BIGINT AS unknown_bill,
+       sum(p.amount)::DECIMAL(20,2) AS amount
+FROM payments p
+WHERE p.bill_id IS NULL OR p.bill_id NOT IN (SELECT bill_id FROM bills WHERE bill_id IS NOT NULL)
+GROUP BY 1, 2
+"""

@@ -327,3 +327,32 @@ def run_daily_usage_rolling_average(spark: SparkSession, root: str, as_of: dt.da
     from wattwise.plans.quality import clean_load
 
     return daily_usage_rolling_average(clean_load(read_table(spark, root, "meter_readings"), as_of))
+
+
+def metered_vs_billed(readings: DataFrame, bills: DataFrame) -> DataFrame:
+    """Per customer and month: metered usage (validated readings) beside billed
+    usage (distinct dated bills, negative usage ignored) and the gap billed
+    minus metered, to catch under- and over-billing.
+
+    Both sides are aggregated to (customer, month) before the full outer
+    join, so neither the readings of the largest customer nor its bills are
+    joined row by row.
+    """
+    metered = readings.groupBy("customer_id", F.trunc("meter_reading_date", "month").alias("month_start")).agg(
+        F.sum("usage_kwh").cast("decimal(20,2)").alias("metered_kwh")
+    )
+    billed = dated_bills(bills, "customer_id", "usage_kwh").groupBy(
+        "customer_id", period_start("bill_date").alias("month_start")
+    ).agg(F.sum(F.when(F.col("usage_kwh") >= 0, F.col("usage_kwh"))).cast("decimal(20,2)").alias("billed_kwh"))
+    j = metered.join(billed, ["customer_id", "month_start"], "full_outer")
+    return j.select(
+        "customer_id", "month_start", "metered_kwh", "billed_kwh",
+        (F.coalesce("billed_kwh", F.lit(0)) - F.coalesce("metered_kwh", F.lit(0))).cast("decimal(21,2)").alias("gap_kwh"),
+    )
+
+
+def run_meter_usage_vs_billed(spark: SparkSession, root: str, as_of: dt.date = dt.date(2025, 1, 1)) -> DataFrame:
+    """Metered against billed usage per customer and month."""
+    from wattwise.plans.quality import clean_load
+
+    return metered_vs_billed(clean_load(read_table(spark, root, "meter_readings"), as_of), _bills(spark, root))

@@ -171,3 +171,15 @@ SELECT batch_id, count(*)::BIGINT AS readings,
        max(updated_timestamp::DATE - meter_reading_date)::INT AS max_delay_days
 FROM meter_readings GROUP BY batch_id
 """
+
+METER_USAGE_VS_BILLED_SQL = f"""
+WITH m AS (SELECT customer_id, date_trunc('month', meter_reading_date)::DATE AS month_start,
+                  sum(usage_kwh)::DECIMAL(20,2) AS metered_kwh
+           FROM ({USAGE_VALIDATED_LOAD_SQL}) GROUP BY 1, 2),
+b AS (SELECT customer_id, date_trunc('month', bill_date)::DATE AS month_start,
+             sum(CASE WHEN usage_kwh >= 0 THEN usage_kwh END)::DECIMAL(20,2) AS billed_kwh
+      FROM {_DATED} GROUP BY 1, 2)
+SELECT coalesce(m.customer_id, b.customer_id) AS customer_id, coalesce(m.month_start, b.month_start) AS month_start,
+       m.metered_kwh, b.billed_kwh, (coalesce(b.billed_kwh, 0) - coalesce(m.metered_kwh, 0))::DECIMAL(21,2) AS gap_kwh
+FROM m FULL OUTER JOIN b ON m.customer_id = b.customer_id AND m.month_start = b.month_start
+"""
