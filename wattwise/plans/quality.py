@@ -14,6 +14,7 @@ see for that batch and adds no rows.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -156,12 +157,19 @@ def validated_load(spark: SparkSession, raw: DataFrame, target_root: str, as_of:
         outputs[table] = back
         return back
 
-    step("null_check", "error_log", error_log(raw, batch_id, run_ts))
-    step("duplicate_check", "duplicate_log", duplicate_log(raw, batch_id, run_ts))
-    step("range_and_date_check", "invalid_data_log",
+    # the four outputs are independent: their jobs are submitted together so
+    # the scheduler can overlap them (each still runs as ordinary Spark tasks)
+    work = [
+        ("null_check", "error_log", error_log(raw, batch_id, run_ts)),
+        ("duplicate_check", "duplicate_log", duplicate_log(raw, batch_id, run_ts)),
+        ("range_and_date_check", "invalid_data_log",
          invalid_log(raw, as_of, batch_id, run_ts).withColumnRenamed("batch_id", "source_batch_id")
-         .withColumnRenamed("batch_id_run", "batch_id"))
-    step("load_clean", "customer_usage_main", clean_load(raw, as_of))
+         .withColumnRenamed("batch_id_run", "batch_id")),
+        ("load_clean", "customer_usage_main", clean_load(raw, as_of)),
+    ]
+    with ThreadPoolExecutor(max_workers=len(work)) as pool:
+        for f in [pool.submit(step, *w) for w in work]:
+            f.result()
     summary = spark.createDataFrame(
         [(batch_id, raw.count(), counts["null_check"], counts["duplicate_check"],
           counts["range_and_date_check"], counts["load_clean"], run_ts)],
