@@ -133,13 +133,14 @@ def run_segment_campaign_actions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_customer_value_churn_segments(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
-    """The main flow: each stage is materialised, as the staged pipeline keeps
-    its intermediate tables, and the segment table is written."""
+    """The main flow: each stage is materialised and registered as a session
+    view (stg_billing, trf_customer_monthly, rfm_base, rfm_customer_score) so
+    later SQL can read it, and the segment table is written."""
     bills = read_table(spark, root, "bills")
     customers = read_table(spark, root, "energy_customers")
-    clean = materialize(clean_billing(bills, customers), "stg_billing")
-    monthly = materialize(customer_monthly(clean), "customer_monthly")
-    base = materialize(rfm_base(monthly, as_of), "rfm_base")
-    scores = materialize(rfm_scores(base, checkpoint_input=False), "rfm_customer_score")
+    clean = materialize(clean_billing(bills, customers), "stg_billing", temp=True)
+    monthly = materialize(customer_monthly(clean), "trf_customer_monthly", temp=True)
+    base = materialize(rfm_base(monthly, as_of), "rfm_base", temp=True)
+    scores = materialize(rfm_scores(base, checkpoint_input=False), "rfm_customer_score", temp=True)
     flags = churn_flags(customers, bills, as_of)
     return materialize(value_churn_segments(scores, flags), "churn_rfm_segments")

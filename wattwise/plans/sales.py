@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from wattwise.functions import clean_name, full_name, money_text, yes_no
 from wattwise.operators.pivot import pivot, pivot_values_from, string_list
 from wattwise.operators.ranking import top_n_dense
-from wattwise.operators.tables import define_view, join_dimension, sort_bounded
+from wattwise.operators.tables import join_dimension, sort_bounded
 from wattwise.sources.tables import read_table
 
 # Product categories reported by the static category pivot, in report order.
@@ -84,9 +84,9 @@ def child_count(orders: DataFrame, details: DataFrame, via: str = "group") -> Da
 
     ``via`` picks one of three equivalent plans: ``group`` aggregates the lines
     per order and left-joins the counts (the default); ``subquery`` states it as
-    a correlated scalar subquery, which Catalyst decorrelates into the same
-    aggregate and join; ``window`` counts with a window per order and takes
-    distinct rows.
+    a correlated scalar subquery (DataFrame ``scalar()`` with an ``outer()``
+    reference), which Catalyst decorrelates into the same aggregate and join;
+    ``window`` counts with a window per order and takes distinct rows.
     """
     lines = distinct_lines(details, "order_qty")
     o = orders.select("order_id", "order_date")
@@ -97,15 +97,16 @@ def child_count(orders: DataFrame, details: DataFrame, via: str = "group") -> Da
             "order_id", "order_date", F.coalesce("n", F.lit(0)).cast("bigint").alias("multi_qty_lines")
         )
     elif via == "subquery":
-        spark = orders.sparkSession
-        define_view(o, "_ww_orders")
-        define_view(lines, "_ww_lines")
-        out = spark.sql(
-            "SELECT o.order_id, o.order_date, "
-            "(SELECT count(*) FROM _ww_lines d WHERE d.order_id = o.order_id AND d.order_qty > 1) "
-            "AS multi_qty_lines FROM _ww_orders o"
+        # a correlated scalar subquery; Catalyst decorrelates it into an
+        # aggregate per order and a left join, with the quantity filter pushed
+        # below the de-duplication and into the scan
+        outer = o.alias("o")
+        inner = lines.alias("d")
+        count = (
+            inner.where((F.col("d.order_id") == F.col("o.order_id").outer()) & (F.col("d.order_qty") > 1))
+            .select(F.count(F.lit(1))).scalar()
         )
-        out = out.select("order_id", "order_date", F.col("multi_qty_lines").cast("bigint"))
+        out = outer.select("order_id", "order_date", count.cast("bigint").alias("multi_qty_lines"))
     elif via == "window":
         w = Window.partitionBy("order_id")
         joined = o.join(lines.select("order_id", "order_qty"), "order_id", "left")

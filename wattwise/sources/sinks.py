@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattwise.operators.tables import define_view
 from wattwise.session import work_dir
 
 _POINTER = "_CURRENT"
@@ -36,7 +37,7 @@ def materialize(df: DataFrame, name: str, spark: SparkSession | None = None,
     writer.parquet(path)
     out = spark.read.parquet(path)
     if temp:
-        out.createOrReplaceTempView(name)
+        out = define_view(out, name)
     return out
 
 
