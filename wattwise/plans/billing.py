@@ -57,10 +57,17 @@ def clean_billing(bills: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def customer_monthly(clean: DataFrame) -> DataFrame:
-    """Per customer and calendar month: total spent, distinct bills, usage, last bill date."""
+    """Per customer and calendar month: total spent, distinct bills, usage, last bill date.
+
+    The cleansed rows are hash-partitioned once on (customer, month); the
+    de-duplication of repeated rows and the monthly sums then both run inside
+    those partitions with no further exchange.  The month in the key spreads
+    even the largest customer over as many partitions as it has months.
+    """
+    keyed = clean.withColumn("month", F.trunc("bill_date", "month")).repartition("customer_id", "month")
     return (
-        clean.distinct()
-        .groupBy("customer_id", F.trunc("bill_date", "month").alias("month"))
+        keyed.distinct()
+        .groupBy("customer_id", "month")
         .agg(
             F.sum("amount").alias("total_spent"),
             F.count_distinct("bill_id").alias("bill_count"),
@@ -143,8 +150,10 @@ def customer_profile(customers: DataFrame, bills: DataFrame, payments: DataFrame
     derived from the same bill aggregate (last bill date and unpaid bills), so
     bills are scanned and shuffled once.
     """
+    # one exchange on (customer, day) serves both the de-duplication and the
+    # per-day sums; the day in the key spreads the largest customer
     bill_days = (
-        distinct_bills(bills, "bill_date", "amount", "paid")
+        distinct_bills(bills.repartition("customer_id", "bill_date"), "bill_date", "amount", "paid")
         .groupBy("customer_id", "bill_date")
         .agg(
             F.count(F.lit(1)).alias("n"),
