@@ -215,9 +215,13 @@ def running_balance(bills: DataFrame, key: str = "customer_id", date: str = "bil
     """Per bill: closing balance is the running total of amounts (NULL as 0)
     in (date, tiebreak) order; opening is the previous bill's closing, NULL at
     the first bill; change treats a NULL opening as 0."""
-    b = dated_bills(bills, key, amount, tiebreak).select(key, tiebreak, date, amount).withColumn(
-        "_a", F.coalesce(F.col(amount), F.lit(0)).cast("decimal(20,2)")
-    ).withColumn("month", F.trunc(date, "month"))
+    # one exchange on (customer, month) serves the de-duplication, the monthly
+    # sums and the per-month running window; only the small monthly frame moves again
+    b = (
+        bills.where(F.col(date).isNotNull()).select(tiebreak, date, key, amount)
+        .withColumn("month", F.trunc(date, "month")).repartition(key, "month").distinct()
+        .withColumn("_a", F.coalesce(F.col(amount), F.lit(0)).cast("decimal(20,2)"))
+    )
     monthly = _months_before(b.groupBy(key, "month").agg(F.sum("_a").alias("_mt")), key, "_mt")
     w = Window.partitionBy(key, "month").orderBy(date, tiebreak)
     rows = (
@@ -240,9 +244,14 @@ def monthly_balance(bills: DataFrame, key: str = "customer_id", date: str = "bil
     """Per customer and month: the running balance on the month's first and
     last bill days (the opening includes the first day's bills) and their
     difference.  Built from daily and monthly sums; no row-level window."""
-    daily = dated_bills(bills, key, amount).groupBy(key, date).agg(
-        F.coalesce(F.sum(amount), F.lit(0)).cast("decimal(20,2)").alias("_d")
-    ).withColumn("month", F.trunc(date, "month"))
+    # one exchange on (customer, month) serves the de-duplication, the daily
+    # and the monthly sums (the month is a function of the day)
+    daily = (
+        bills.where(F.col(date).isNotNull()).select("bill_id", date, key, amount)
+        .withColumn("month", F.trunc(date, "month")).repartition(key, "month").distinct()
+        .groupBy(key, "month", date)
+        .agg(F.coalesce(F.sum(amount), F.lit(0)).cast("decimal(20,2)").alias("_d"))
+    )
     monthly = daily.groupBy(key, "month").agg(
         F.sum("_d").alias("_mt"), F.min_by("_d", date).alias("_first")
     )
