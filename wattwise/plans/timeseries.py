@@ -181,15 +181,21 @@ def active_customer_trend(bills: DataFrame) -> DataFrame:
 def billing_accuracy(bills: DataFrame, payments: DataFrame, grace: int = 30) -> DataFrame:
     """Per month: bills, bills not paid within ``grace`` days, rebills (bills
     repeating a customer and date that are not its lowest bill id), and rates."""
-    b = dated_bills(bills, "customer_id")
+    # one exchange on (customer, day) serves the de-duplication and the
+    # lowest bill id of each customer and day (a window over one day's bills)
+    b = (
+        bills.where(F.col("bill_date").isNotNull()).select("bill_id", "customer_id", "bill_date")
+        .repartition("customer_id", "bill_date").distinct()
+        .withColumn("first_bill_id", F.min("bill_id").over(Window.partitionBy("customer_id", "bill_date")))
+    )
     first_pay = payments.where(F.col("bill_id").isNotNull()).groupBy("bill_id").agg(
         F.min("payment_date").alias("first_payment")
     )
-    first_bill = b.groupBy("customer_id", "bill_date").agg(F.min("bill_id").alias("first_bill_id"))
-    x = b.join(first_pay, "bill_id", "left").join(first_bill, ["customer_id", "bill_date"], "left")
+    x = b.join(first_pay, "bill_id", "left")
     late = F.col("first_payment").isNull() | (F.col("first_payment") > F.date_add("bill_date", grace))
+    # after the de-duplication each bill id is one row (rows sharing a bill id are copies)
     per = x.groupBy(period_start("bill_date").alias("month_start")).agg(
-        F.count_distinct("bill_id").alias("bills"),
+        F.count(F.lit(1)).alias("bills"),
         F.count_if(late).alias("late_bills"),
         F.count_if(F.col("bill_id") != F.col("first_bill_id")).alias("rebills"),
     )
