@@ -72,9 +72,11 @@ def revenue_month_over_month(bills: DataFrame) -> DataFrame:
 
 
 def customer_month_over_month(bills: DataFrame) -> DataFrame:
-    m = dated_bills(bills, "customer_id", "amount").groupBy(
-        "customer_id", period_start("bill_date").alias("month_start")).agg(
-        F.sum("amount").cast("decimal(20,2)").alias("spend")
+    # one exchange on (customer, month) serves the de-duplication and the monthly sums
+    m = (
+        bills.where(F.col("bill_date").isNotNull()).select("bill_id", "bill_date", "customer_id", "amount")
+        .withColumn("month_start", period_start("bill_date")).repartition("customer_id", "month_start").distinct()
+        .groupBy("customer_id", "month_start").agg(F.sum("amount").cast("decimal(20,2)").alias("spend"))
     )
     out = period_growth(m, "month_start", "spend", by=("customer_id",), prev_name="prev_spend")
     return out.select(
