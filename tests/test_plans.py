@@ -63,3 +63,15 @@ def test_dimension_broadcast_follows_its_size(spark, root):
     small = join_dimension(fact, dim, "customer_id")._jdf.queryExecution().optimizedPlan().toString()
     big = join_dimension(fact, dim, "customer_id", max_broadcast_bytes=1)._jdf.queryExecution().optimizedPlan().toString()
     assert "broadcast" in small.lower() and "broadcast" not in big.lower()
+
+
+def _hash_exchanges(df) -> int:
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def test_shared_exchanges_stay_shared(spark, root):
+    bills = spark.read.parquet(f"{root}/bills.parquet")
+    customers = spark.read.parquet(f"{root}/energy_customers.parquet")
+    assert _hash_exchanges(billing.customer_monthly(billing.clean_billing(bills, customers))) == 1
+    assert _hash_exchanges(timeseries.monthly_balance(bills)) == 2
+    assert _hash_exchanges(timeseries.customer_month_over_month(bills)) == 2
