@@ -303,3 +303,17 @@ def test_feedback_literal_uses_the_multiplied_total(spark):
     assert retention.feedback_targets(prof).count() == 0
     lit = retention.feedback_targets(prof, literal=True).collect()
     assert len(lit) == 1 and lit[0].total_paid == D(400)
+
+
+def test_quality_helpers(spark):
+    from wattwise.operators.dedup import future_violations, missing_from, null_violations, range_violations
+    t = dt.datetime(2024, 1, 1)
+    rows = [(1, dt.date(2024, 1, 1), D(5), 1, t, 1), (2, None, D(-1), 1, t, 1), (None, dt.date(2026, 1, 1), None, 1, t, 1)]
+    df = _readings(spark, rows)
+    assert sorted(r.meter_id for r in null_violations(df, ["customer_id", "meter_reading_date"]).collect()) == [1, 1]
+    assert [r.customer_id for r in range_violations(df, "usage_kwh").collect()] == [2]
+    assert [r.meter_reading_date for r in future_violations(df, "meter_reading_date", AS_OF).collect()] == \
+        [dt.date(2026, 1, 1)]
+    known = spark.createDataFrame([(1,), (1,)], "customer_id bigint")
+    assert sorted(r.customer_id for r in missing_from(df.where("customer_id IS NOT NULL"), known,
+                                                      ["customer_id"]).collect()) == [2]
