@@ -317,3 +317,21 @@ def test_quality_helpers(spark):
     known = spark.createDataFrame([(1,), (1,)], "customer_id bigint")
     assert sorted(r.customer_id for r in missing_from(df.where("customer_id IS NOT NULL"), known,
                                                       ["customer_id"]).collect()) == [2]
+
+
+def test_conform_and_insert_by_name(spark):
+    from pyspark.sql.types import LongType, StringType, StructField, StructType
+    from wattwise.operators.tables import conform
+    from wattwise.sources.sinks import insert_into
+    schema = StructType([StructField("id", LongType()), StructField("name", StringType()),
+                         StructField("flag", StringType())])
+    df = spark.createDataFrame([("x", 1, None)], "name string, id int, flag string")
+    got = conform(df, schema, {"flag": "N"}).collect()[0]
+    assert tuple(got) == (1, "x", "N")
+    path = tempfile.mkdtemp(prefix="typed-")
+    spark.sql(f"CREATE TABLE typed_target (id BIGINT, name STRING, flag STRING) USING parquet LOCATION '{path}'")
+    try:
+        insert_into(conform(df, schema, {"flag": "N"}).select("flag", "name", "id"), "typed_target")
+        assert [tuple(r) for r in spark.table("typed_target").collect()] == [(1, "x", "N")]
+    finally:
+        spark.sql("DROP TABLE typed_target")
