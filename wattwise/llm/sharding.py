@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from wattwise.llm.frames import read_table, running_total, stored
 
-SHARDS, ROUNDS = 40, 8
+SHARDS, ROUNDS = 40, 12
 
 
 def _quota(rows: int, shards: int, shard: Column) -> Column:
@@ -27,6 +27,7 @@ def propagate(groups: DataFrame, rows: int, shards: int, rounds: int = ROUNDS) -
     cells = dealt.select("grp", "n", "at", F.explode(F.sequence(F.lit(0), F.least("n", F.lit(shards)) - 1)).alias("i")).select(
         "grp", ((F.col("at") + F.col("i")) % shards).cast("int").alias("shard"), F.ceil((F.col("n") - F.col("i")) / shards).alias("n"))
     cells = stored(cells, "cells")
+    exchange = False  # first use free room; when that is gone, let groups change places
     for _ in range(rounds):
         rank = F.struct("n", F.xxhash64("grp", "shard"))
         most = cells.groupBy("grp").agg(F.max(rank).alias("most"))
@@ -34,7 +35,7 @@ def propagate(groups: DataFrame, rows: int, shards: int, rounds: int = ROUNDS) -
         load = cells.join(most, "grp").groupBy("shard").agg(
             F.sum("n").alias("load"), F.sum(F.when(rank < F.col("most"), F.col("n")).otherwise(0)).alias("out"))
         free = stored(load.select("shard", (_quota(rows, shards, F.col("shard")) - F.col("load")).alias("empty"), "out"), "free")
-        open_cells = cells.join(F.broadcast(free), "shard").where("empty + out > 0")  # a row for each shard
+        open_cells = cells.join(F.broadcast(free), "shard").where("empty + out > 0" if exchange else "empty > 0")  # a row for each shard
         best = open_cells.groupBy("grp").agg(F.max(F.struct(*[rank[c].alias(c) for c in ("n", "col2")], "shard")).alias("to"))
         wish = cells.join(best, "grp", "left").select(
             "grp", "shard", "n", F.when(rank < F.struct("to.n", "to.col2"), F.col("to.shard")).otherwise(F.col("shard")).alias("target"))
@@ -46,7 +47,11 @@ def propagate(groups: DataFrame, rows: int, shards: int, rounds: int = ROUNDS) -
         taken = F.greatest(F.lit(0), F.least("n", F.col("free") - F.col("before")))
         moves = stored(moves.withColumn("taken", taken).select("grp", "shard", "target", "n", "taken"), "moves")
         if not moves.agg(F.sum("taken")).first()[0]:
-            break
+            if exchange:
+                break
+            exchange = True
+            continue
+        exchange = False
         kept = wish.where("shard = target").select("grp", "shard", "n").unionByName(
             moves.select("grp", "shard", (F.col("n") - F.col("taken")).alias("n"))).unionByName(
             moves.select("grp", F.col("target").alias("shard"), F.col("taken").alias("n")))
