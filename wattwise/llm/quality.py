@@ -97,9 +97,11 @@ def apply_quality_rules(docs: DataFrame, id_column: str = "doc_id", text_column:
     )
     base_failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     lost = F.col("n_chars") - F.coalesce(F.length("clean_text"), F.lit(0))
+    # a filter on a verdict must not be rewritten in terms of the text: it would repeat all steps above for each word
+    base_failed = base_failed & (F.monotonically_increasing_id() >= 0)
     return found.select(
         id_column, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", base_failed.alias("base_failed"),
-        (~base_failed & (100 * lost <= MAX_LOST_PERCENT * F.col("n_chars"))).alias("kept"),
+        (~base_failed & (F.monotonically_increasing_id() >= 0) & (100 * lost <= MAX_LOST_PERCENT * F.col("n_chars"))).alias("kept"),
         "n_lines_removed", lost.alias("n_chars_lost"), "clean_text")
 
 
