@@ -23,10 +23,11 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattwise.llm.buffers import SLICE_BYTES, prefix_hash, span_hash, text_bytes, text_slices
+from wattwise.llm.buffers import prefix_hash, span_hash, text_bytes, text_slices
 from wattwise.llm.frames import read_table, stored
 
 LENGTH, GRAM = 400, 32
+SLICE = 1 << 19  # bytes of text worked on at a time; a worker needs some hundred times as much memory
 COMPARED = 256  # different neighbourhoods of one anchor that are sorted together; more are matched window by window
 
 
@@ -63,10 +64,10 @@ def anchors(raw: np.ndarray, at: np.ndarray, length: int, gram: int):
 
 def _neighbourhoods(length: int, gram: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, limit=SLICE):
             raw, at = text_bytes(batch.column("text"))
             found = [[] for _ in range(6)]
-            step = max(8 * SLICE_BYTES, 2 * length)
+            step = max(8 * SLICE, 2 * length)
             for low in range(0, max(1, len(raw)), step):  # a longer text is cut; its pieces overlap by a window
                 part = raw[low : low + step + length - 1]
                 text, first, last, spot, gram_hash = anchors(part, np.clip(at - low, 0, len(part)), length, gram)
@@ -153,7 +154,7 @@ def _compare(length: int):
 
 def _windows(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, "bytes"):
+        for batch in text_slices(batches, "bytes", SLICE // 8):
             row, start, digest = [], [], []
             for r, data, first in zip(*(batch.column(c).to_pylist() for c in ("row", "bytes", "first")), strict=True):
                 for k in range(len(data) - length + 1):
