@@ -133,3 +133,13 @@ def test_scd1_upsert(spark):
     assert rows[40].inserted_at is None
     assert rows[50].end_date is None and rows[50].customer_key == 6
     assert out.count() == 6
+
+
+def test_scd2_closes_a_version_that_starts_later(spark):
+    from wattwise.operators.scd import scd2
+    later = dt.date(2024, 6, 1)
+    dim = spark.createDataFrame([(1, 10, "Ann", "a@x", "Fix", "A", later, OPEN, "Y", T0)], DIM_SCHEMA)
+    staged = spark.createDataFrame([(10, "Ann", "a@x", "Fix", "B", T0)], UPD_SCHEMA)
+    rows = scd2(dim, staged, "customer_id", ["address"], dt.date(2024, 3, 1), carry=["customer_name", "email", "plan_type"]).collect()
+    assert {(r.address, r.start_date, r.end_date, r.current_flag) for r in rows} == {
+        ("A", later, dt.date(2024, 2, 29), "N"), ("B", dt.date(2024, 3, 1), OPEN, "Y")}

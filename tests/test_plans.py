@@ -55,14 +55,27 @@ def test_positions_use_range_partitioning(spark, root):
     assert positions(df, [F.col("v"), F.col("id")]).count() == 1000
 
 
-def test_dimension_broadcast_follows_its_size(spark, root):
-    from wattwise.operators.tables import estimated_bytes, join_dimension
-    fact = spark.read.parquet(f"{root}/bills.parquet")
-    dim = spark.read.parquet(f"{root}/energy_customers.parquet").select("customer_id", "state")
-    assert estimated_bytes(dim) is not None
-    small = join_dimension(fact, dim, "customer_id")._jdf.queryExecution().optimizedPlan().toString()
-    big = join_dimension(fact, dim, "customer_id", max_broadcast_bytes=1)._jdf.queryExecution().optimizedPlan().toString()
-    assert "broadcast" in small.lower() and "broadcast" not in big.lower()
+def test_percentage_too_large_is_an_error(spark):
+    from wattwise.functions.columns import pct
+    rows = spark.createDataFrame([(90_000_000, 1)], "a long, b long")
+    with pytest.raises(Exception, match="NUMERIC_VALUE_OUT_OF_RANGE"):
+        rows.select(pct("a", "b")).collect()
+
+
+def test_classifier_after_a_load(spark, small_root):
+    """A validated load leaves observers in the session; scoring still works."""
+    from wattwise.plans import classifier, quality
+    quality.run_usage_validated_load(spark, small_root).count()
+    scored = classifier.run_churn_status_classifier(spark, small_root).collect()
+    assert scored and all(0 <= r.churn_probability <= 1 for r in scored)
+
+
+def test_customers_without_a_plan_are_targets(spark, root):
+    from pyspark.sql import functions as F
+    from wattwise.plans import retention
+    lost = retention.run_customer_360_profile(spark, root).where("churned = 1 AND tariff_plan IS NULL")
+    actions = retention.run_retention_action_list(spark, root).where(F.col("strategy") == "Tariff Optimization")
+    assert lost.count() > 0 and lost.join(actions, "customer_id", "left_anti").count() == 0
 
 
 def _hash_exchanges(df) -> int:

@@ -19,17 +19,18 @@ def _c(col: str | Column) -> Column:
 
 def dec_ratio(num: str | Column, den: str | Column, scale: int = 2, precision: int = 20) -> Column:
     """round(num / den, scale) as DECIMAL(precision, scale); NULL when den is 0 or NULL.
+    A result too large for that type is an error, not a NULL.
 
     The sides are cast to DECIMAL(26,4) and DECIMAL(18,4), which makes Spark
     keep twelve exact decimals in the quotient before the single rounding.
     """
     q = F.try_divide(_c(num).cast("decimal(26,4)"), _c(den).cast("decimal(18,4)"))
-    return F.round(q, scale).try_cast(f"decimal({precision},{scale})")
+    return F.round(q, scale).cast(f"decimal({precision},{scale})")
 
 
 def round_money(col: str | Column, precision: int = 20, scale: int = 2) -> Column:
     """round(col, scale) half away from zero, as DECIMAL(precision, scale)."""
-    return F.round(_c(col), scale).try_cast(f"decimal({precision},{scale})")
+    return F.round(_c(col), scale).cast(f"decimal({precision},{scale})")
 
 
 def pct(num: str | Column, den: str | Column, scale: int = 2, precision: int = 10) -> Column:

@@ -8,8 +8,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_PIVOT_VALUES = 1000
-
 
 def column_name_for(value: str) -> str:
     """Column name for a pivot value: lower case, runs of blanks as one underscore."""
@@ -46,13 +44,14 @@ def pivot(df: DataFrame, keys: Sequence[str], column: str, value: str, values: S
     return out
 
 
-def pivot_values_from(dim: DataFrame, column: str, limit: int = MAX_PIVOT_VALUES) -> list[str]:
+def pivot_values_from(dim: DataFrame, column: str) -> list[str]:
     """The distinct, sorted values of a dimension column, for a pivot's columns.
 
     This is the one place a result comes back to the driver: the column list
-    of a pivot must be known to plan it.  It is bounded; a dimension with more
-    than ``limit`` values is refused rather than collected.
+    of a pivot must be known to plan it.  A dimension with more values than
+    Spark's own bound, ``spark.sql.pivotMaxValues``, is refused.
     """
+    limit = int(dim.sparkSession.conf.get("spark.sql.pivotMaxValues"))
     rows = (
         dim.where(F.col(column).isNotNull()).select(column).distinct()
         .orderBy(column).limit(limit + 1).collect()

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattwise.functions import row_fingerprint
-from wattwise.operators.tables import join_dimension
 
 
 def copy_by_range(df: DataFrame, key: str, dst: str, batch_size: int = 10000) -> DataFrame:
@@ -109,13 +108,12 @@ def row_diff(source: DataFrame, target: DataFrame, key: str | None = None, n: in
 def orphans(df: DataFrame, references: Sequence[tuple[str, DataFrame, str, str]]) -> DataFrame:
     """Flag rows whose references are missing: for each (flag name, parent,
     parent key, child column), the flag is true when the child column is NULL
-    or absent from the parent's distinct keys.  The distinct parent keys are
-    broadcast when their estimated size allows; otherwise the left join is a
-    shuffle join whose hot child keys adaptive execution splits."""
+    or absent from the parent's distinct keys.  Spark chooses the join:
+    it broadcasts small parents and splits hot child keys of large ones."""
     out = df
     for flag, parent, pkey, col in references:
         keys = parent.select(F.col(pkey).alias(f"_ww_{flag}")).where(F.col(f"_ww_{flag}").isNotNull()).distinct()
-        out = join_dimension(out, keys, out[col] == keys[f"_ww_{flag}"], "left").withColumn(
+        out = out.join(keys, out[col] == keys[f"_ww_{flag}"], "left").withColumn(
             flag, F.col(f"_ww_{flag}").isNull()
         ).drop(f"_ww_{flag}")
     return out

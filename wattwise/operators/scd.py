@@ -94,7 +94,7 @@ def scd2(dim: DataFrame, staged: DataFrame, key: str, attrs: Sequence[str], as_o
     is_changed = F.col("_ww_changed").isNotNull()
     marked = dim.join(changed_keys.withColumn("_ww_changed", F.lit(1)), key, "left")
     is_y = F.col(flag) == "Y"
-    kept = marked.where(~(is_changed & is_y & (F.col("start_date") >= F.lit(as_of))))
+    kept = marked.where(~(is_changed & is_y & (F.col("start_date") == F.lit(as_of))))
     closed_end = F.date_sub(F.lit(as_of), 1)
     end_col = F.when(is_changed & is_y, closed_end).otherwise(F.col("end_date"))
     if open_end is None:

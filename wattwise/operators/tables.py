@@ -38,32 +38,3 @@ def sort_bounded(df: DataFrame, *order) -> DataFrame:
     an aggregation to such a domain; large results use ``orderBy``.
     """
     return df.coalesce(1).sortWithinPartitions(*order)
-
-
-DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
-
-
-def estimated_bytes(df: DataFrame) -> int | None:
-    """Catalyst's size estimate of a frame after pruning and filters (None if unknown)."""
-    try:
-        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:
-        return None
-
-
-def join_dimension(fact: DataFrame, dim: DataFrame, on, how: str = "inner",
-                   max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
-    """Join a fact to a dimension, broadcasting the dimension only when its
-    estimated size is within ``max_broadcast_bytes``.
-
-    Beyond that bound the join is a plain shuffle join: adaptive execution
-    then splits the fact partitions of a hot key (skew join) and may still
-    broadcast if the measured size turns out small.  A broadcast copy of the
-    dimension also removes any skew on the fact side, since the fact is not
-    shuffled at all.
-    """
-    size = estimated_bytes(dim)
-    if size is not None and size <= max_broadcast_bytes and how in ("inner", "left", "left_outer", "left_semi",
-                                                                     "left_anti"):
-        return fact.join(F.broadcast(dim), on, how)
-    return fact.join(dim, on, how)

@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattwise.functions import full_name
-from wattwise.operators.tables import join_dimension
 from wattwise.sources.sinks import materialize
 from wattwise.sources.tables import read_table
 
@@ -42,7 +41,7 @@ def clean_billing(bills: DataFrame, customers: DataFrame) -> DataFrame:
     state trimmed with empty -> NULL.  Repeated rows stay repeated."""
     cust = customers.select("customer_id", "state")
     return (
-        join_dimension(bills.where(F.col("bill_date").isNotNull()), cust, "customer_id", "inner")
+        bills.where(F.col("bill_date").isNotNull()).join(cust, "customer_id")
         .select(
             "bill_id",
             "customer_id",
@@ -86,7 +85,7 @@ def customer_activity(customers: DataFrame, bills: DataFrame, carry: tuple[str,
         .groupBy("customer_id")
         .agg(
             F.max("bill_date").alias("last_bill_date"),
-            F.count_distinct("bill_id").alias("total_bills"),
+            F.count("bill_id").alias("total_bills"),  # a row for each bill by now
             F.sum("amount").alias("total_revenue"),
             F.count_if(F.col("paid") == F.lit(False)).alias("missed_payments"),
             F.avg(F.col("amount").cast("double")).alias("avg_bill_amount"),

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattwise.plans.billing import AS_OF, customer_profile
+from wattwise.session import fresh_dir
 from wattwise.sources.tables import read_table
 
 FEATURES = (
@@ -81,5 +82,7 @@ def run_churn_status_classifier(spark: SparkSession, root: str) -> DataFrame:
     """Train on every labelled customer and score all customers."""
     feats = churn_features(read_table(spark, root, "energy_customers"), read_table(spark, root, "bills"),
                            read_table(spark, root, "payments")).cache()
-    model = train(feats)
-    return score(model, feats)
+    # the fitted model holds on to the session; the saved one can be sent to any task
+    path = fresh_dir(spark, "churn-model")
+    train(feats).save(path)
+    return score(PipelineModel.load(path), feats)

@@ -57,7 +57,7 @@ kept AS (
          CASE WHEN ck.customer_id IS NOT NULL AND d.current_flag = 'Y' THEN 'N' ELSE d.current_flag END AS current_flag,
          d.last_updated_at
   FROM customer_dim d LEFT JOIN ck ON ck.customer_id = d.customer_id
-  WHERE NOT (ck.customer_id IS NOT NULL AND d.current_flag = 'Y' AND d.start_date >= DATE '2025-01-01')),
+  WHERE NOT (ck.customer_id IS NOT NULL AND d.current_flag = 'Y' AND d.start_date = DATE '2025-01-01')),
 new AS (
   SELECT (SELECT max(customer_key) FROM customer_dim) + row_number() OVER (ORDER BY customer_id) AS customer_key,
          customer_id, customer_name, email, plan_type, address, DATE '2025-01-01' AS start_date,

@@ -176,10 +176,10 @@ def retention_actions(profile: DataFrame, as_of: dt.date = AS_OF, threshold: flo
         )
 
     switch_plans = tariff_actions(flags_from_profile(profile), threshold).where(F.col("recommendation") == "Recommend Plan Switch")
-    tariff = (
-        profile.where(F.col("churned") == 1)
-        .join(F.broadcast(switch_plans.select("tariff_plan")), "tariff_plan", "left_semi")
-    )
+    switch_plans = switch_plans.select(F.col("tariff_plan").alias("switch_plan"))
+    # customers without a plan form a plan group of their own
+    tariff = profile.where(F.col("churned") == 1).join(
+        switch_plans, F.col("tariff_plan").eqNullSafe(F.col("switch_plan")), "left_semi")
     parts = [
         tag(discount_targets(profile), "Discount Campaign"),
         tag(tariff, "Tariff Optimization"),

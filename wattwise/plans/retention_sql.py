@@ -80,7 +80,7 @@ WITH p AS ({PROFILE_SQL}),
 t AS (SELECT customer_id, 'Discount Campaign' AS strategy FROM ({DISCOUNT_TARGETS_SQL})
       UNION ALL
       SELECT p.customer_id, 'Tariff Optimization' FROM p
-        JOIN ({TARIFF_ACTIONS_SQL}) ta ON ta.tariff_plan = p.tariff_plan
+        JOIN ({TARIFF_ACTIONS_SQL}) ta ON ta.tariff_plan IS NOT DISTINCT FROM p.tariff_plan
        WHERE p.churned = 1 AND ta.recommendation = 'Recommend Plan Switch'
       UNION ALL
       SELECT customer_id, 'Feedback Loop' FROM ({FEEDBACK_TARGETS_SQL})

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from wattwise.functions import clean_name, full_name, money_text, yes_no
 from wattwise.operators.pivot import pivot, pivot_values_from, string_list
 from wattwise.operators.ranking import top_n_dense
-from wattwise.operators.tables import join_dimension, sort_bounded
+from wattwise.operators.tables import sort_bounded
 from wattwise.sources.tables import read_table
 
 # Product categories reported by the static category pivot, in report order.
@@ -44,7 +44,7 @@ def distinct_lines(details: DataFrame, *cols: str) -> DataFrame:
 def sales_lines(details: DataFrame, orders: DataFrame, cols=("line_total", "product_id")) -> DataFrame:
     """Distinct order lines joined to their order (lines of unknown orders drop out)."""
     o = orders.select("order_id", "order_date", "territory")
-    return join_dimension(distinct_lines(details, *cols), o, "order_id", "inner")
+    return distinct_lines(details, *cols).join(o, "order_id")
 
 
 def sales_by_year_territory(lines: DataFrame) -> DataFrame:
@@ -120,7 +120,7 @@ def child_count(orders: DataFrame, details: DataFrame, via: str = "group") -> Da
 
 def _lines_with_category(lines: DataFrame, products: DataFrame) -> DataFrame:
     p = products.select("product_id", "category")
-    return join_dimension(lines, p, "product_id", "left").withColumn("order_year", F.year("order_date"))
+    return lines.join(p, "product_id", "left").withColumn("order_year", F.year("order_date"))
 
 
 def category_pivot(lines: DataFrame, products: DataFrame, categories=PIVOT_CATEGORIES, fill=None) -> DataFrame:
@@ -149,7 +149,7 @@ def product_totals(lines: DataFrame, products: DataFrame, agg: str = "sum", valu
     if agg not in AGGREGATES:
         raise ValueError(f"aggregate {agg!r} is not allowed; choose one of {sorted(AGGREGATES)}")
     p = products.select("product_id", F.col("name").alias("product_name"))
-    return join_dimension(lines, p, "product_id", "inner").groupBy("product_name").agg(AGGREGATES[agg](value).alias("value"))
+    return lines.join(p, "product_id", "inner").groupBy("product_name").agg(AGGREGATES[agg](value).alias("value"))
 
 
 def top_products(details: DataFrame, products: DataFrame, n: int = 10) -> DataFrame:
@@ -217,7 +217,7 @@ def enrich_lines(details: DataFrame, orders: DataFrame, products: DataFrame) ->
     """Order lines (repeats kept) with their order, product, subcategory and category."""
     o = orders.select("order_id", "order_date", "territory")
     p = products.select("product_id", F.col("name").alias("product_name"), "subcategory", "category")
-    return join_dimension(join_dimension(details, o, "order_id", "inner"), p, "product_id", "inner").select(
+    return details.join(o, "order_id").join(p, "product_id").select(
         "detail_id", "order_id", "order_date", "territory", "product_name", "subcategory", "category",
         "order_qty", "line_total",
     )
