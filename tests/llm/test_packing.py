@@ -11,7 +11,7 @@ from wattwise.llm.packing import default_tokenizer, pack, pack_documents
 from wattwise.llm.word_tokens import WordEncoder
 
 ODD = ["", None, "It's <|endoftext|> l'été Ærø 12,345 don't!! $$$", "Σίσυφος ΣΑΣ 漢字かな x y\tz\r\n\x1c", "é ñ İI", "ª×÷µ ½ \x00",
-       "a" * 9000, "word " * 9000, "'S 'LL x'd_y \u0085 - -- ..."]
+       "a" * 9000, "word " * 9000, "'S 'LL x'd_y \u0085 - -- ...", ".. ... , ,, a.. a... 's. x. X, 1. 1.. <|. ."]
 
 
 def least_bins(sizes, length):

@@ -28,7 +28,7 @@ def running_total(df: DataFrame, by: Sequence[str], key: Column, amount: Column,
     """Add ``name``: the sum of ``amount`` over the rows of the same ``by``
     group that come before this row, in an order fixed by ``key``.
 
-    ``key`` should be unique.  Rows are dealt to numbered parts by its hash,
+    ``key`` should be unique, and ``by`` not null.  Rows are dealt to numbered parts by its hash,
     parts are summed first, and only the small table of parts is scanned in
     order, so a group holding most rows is still spread over ``PARTS`` windows.
     """
@@ -40,12 +40,8 @@ def running_total(df: DataFrame, by: Sequence[str], key: Column, amount: Column,
     sums = sums.withColumn(before, F.coalesce(F.sum(before).over(ahead), F.lit(0)))
     within = Window.partitionBy(*by, part).orderBy(inside, key).rowsBetween(Window.unboundedPreceding, -1)
     dealt = dealt.withColumn(name, F.coalesce(F.sum(name).over(within), F.lit(0)))
-    same = [dealt[c].eqNullSafe(sums[c]) for c in [*by, part]]
-    on = same[0]
-    for one in same[1:]:
-        on = on & one
-    return dealt.join(sums, on).select(
-        *[dealt[c] for c in df.columns if c != name], (dealt[name] + sums[before]).alias(name))
+    return dealt.join(sums, [*by, part]).select(
+        *[c for c in df.columns if c != name], (F.col(name) + F.col(before)).alias(name))
 
 
 def connected(edges: DataFrame) -> DataFrame:

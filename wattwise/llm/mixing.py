@@ -13,7 +13,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattwise.llm.frames import read_table, running_total
@@ -76,7 +76,7 @@ def tempered_weights(docs: DataFrame, source_column: str = "source", text_column
 
 
 def mix_sources(docs: DataFrame, weights: Mapping[str, int], id_column: str = "doc_id", source_column: str = "source",
-                text_column: str = "text", block_chars: int = BLOCK_CHARS) -> DataFrame:
+                text_column: str = "text", block_chars: int = BLOCK_CHARS, size: Column | None = None) -> DataFrame:
     """Add to every row of ``docs`` its ``mix_block``, ``mix_slot`` and
     ``mix_offset``; ordered by slot and offset, the sources come in the
     proportions of ``weights`` (positive whole numbers).
@@ -84,12 +84,13 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, int], id_column: str = "d
     No row is dropped or repeated: a source that ends early leaves its share to
     the others.  Sources without a weight, null ones too, share one lane, whose
     weight is that of "" or else 1.  A document counts as one character more
-    than its text has, so empty and null texts take part too.
+    than its text has, so empty and null texts take part too.  ``size`` gives the
+    characters where ``docs`` has no text.
     """
     weights = {OTHERS: 1} | dict(weights)
     named = F.col(source_column).isin([s for s in weights if s != OTHERS])
     lane = F.when(named, F.col(source_column)).otherwise(OTHERS)
-    size = F.coalesce(F.length(text_column), F.lit(0)) + 1
+    size = F.coalesce(F.length(text_column) if size is None else size, F.lit(0)) + 1
     # the row in one column, so that no name clashes
     whole = docs.select(F.struct("*").alias("row"), lane.alias("mix_lane"), F.col(id_column).alias("key"), size.alias("size"))
     ranked = running_total(whole, ["mix_lane"], F.col("key"), F.col("size"), "mix_start")
@@ -107,5 +108,6 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, int], id_column: str = "d
 
 def run_mixing(spark: SparkSession, root: str) -> DataFrame:
     """The place of every document in a mix where large sources count for less than their size."""
-    docs = read_table(spark, root, "documents").select("doc_id", "source", "text")
-    return mix_sources(docs, tempered_weights(docs)).drop("text")
+    docs = read_table(spark, root, "documents")
+    sizes = docs.select("doc_id", "source", F.length("text").alias("n_chars"))
+    return mix_sources(sizes, tempered_weights(docs), size=F.col("n_chars"))

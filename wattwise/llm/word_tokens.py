@@ -33,14 +33,19 @@ class _Units(dict):
 class WordEncoder(dict):
     """Ids of words, as little-endian unsigned 32-bit integers."""
 
-    def __init__(self, vocabulary: str, most_words: int = 300_000):
+    def __init__(self, vocabulary: str, most_words: int = 800_000):
         """``vocabulary``: the tokenizer's JSON.  At most ``most_words`` words are remembered at a time."""
         self.tokenizer, self.most = Tokenizer.from_str(vocabulary), most_words
         self.units = _Units(self.tokenizer)
 
     def __missing__(self, word: str) -> bytes:
-        if _PLAIN.match(word) and "<|" not in word:
-            ids = b"".join([self.units[u] for u in _UNITS.findall(word.lower())])
+        lower = word.lower()
+        if lower in self.units:
+            ids = self.units[lower]
+        elif word[-1:] in (".", ",") and lower[-2:-1].isalpha() and lower[:-1] in self.units:
+            ids = self.units[lower[:-1]] + self.units[word[-1]]
+        elif _PLAIN.match(word) and "<|" not in word:
+            ids = b"".join([self.units[u] for u in _UNITS.findall(lower)])
         else:
             ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
         self[word] = ids
