@@ -10,6 +10,7 @@ functions over one row.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -70,28 +71,30 @@ def likeness(a: str, b: str) -> Column:
     return F.when(filled == 0, 1.0).otherwise(F.size(F.array_intersect(a, b)) / filled)
 
 
-def with_next(df: DataFrame, key: str, columns: list[str]) -> DataFrame:
+def with_next(df: DataFrame, key: str, columns: list[str],
+              derive: Callable[[DataFrame], DataFrame] = lambda df: df) -> DataFrame:
     """Add ``next_<column>`` from the row that follows in ascending ``key``
     order; the last row is followed by the first.
 
     Rows are dealt to ranges of keys.  The first row of each range is also laid
     at the end of the range before it, so no range needs another's rows.  Rows
-    that share a key follow each other by the hash of ``columns``.
+    that share a key follow each other by their hash.  ``derive`` may add columns
+    that are dear to work out; it sees each row once.
     """
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     cuts = df.select(F.percentile_approx(key, [i / n for i in range(1, n)] or [0.5], 10 * n)).first()[0] or []
     cuts = sorted({int(c) for c in cuts})
-    df = df.withColumns({"__range": F.size(F.filter(F.array(*map(F.lit, cuts)).cast("array<bigint>"), lambda c: c < F.col(key))), "__tie": F.xxhash64(*columns), "__copy": F.lit(0)})
+    df = df.withColumns({"__range": F.size(F.filter(F.array(*map(F.lit, cuts)).cast("array<bigint>"), lambda c: c < F.col(key))), "__tie": F.xxhash64(*df.columns), "__copy": F.lit(0)})
     firsts = df.groupBy("__range").agg(F.min(key).alias(key)).orderBy("__range").collect()  # a row for each range
     if not firsts:
-        return df.withColumns({f"next_{c}": F.col(c) for c in columns}).drop("__range", "__tie", "__copy")
+        return derive(df).withColumns({f"next_{c}": F.col(c) for c in columns}).drop("__range", "__tie", "__copy")
     heads = df.sparkSession.createDataFrame(
         [(f[key], firsts[i - 1]["__range"]) for i, f in enumerate(firsts)], f"`{key}` long, __before int")
     least = df.join(F.broadcast(heads), key).withColumn("__range", F.col("__before")).drop("__before")
     first = Window.partitionBy("__range").orderBy("__tie")
     copies = least.withColumn("__copy", F.row_number().over(first)).where("__copy = 1")
     order = Window.partitionBy("__range").orderBy("__copy", key, "__tie")
-    return df.unionByName(copies).withColumns(
+    return derive(df.unionByName(copies)).withColumns(
         {f"next_{c}": F.lead(c).over(order) for c in columns}).where("__copy = 0").drop("__range", "__tie", "__copy")
 
 
@@ -99,7 +102,7 @@ def run_order_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprint each document and an edited copy, whose second half is
     replaced by the start of the next document, and compare both and the next."""
     docs = read_table(spark, root, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    docs = with_next(with_order_minhash(docs, "text", "print"), "doc_id", ["text", "print"])
+    docs = with_next(docs, "doc_id", ["text", "print"], lambda df: with_order_minhash(df, "text", "print"))
     half = F.floor(F.length("text") / 2).cast("int")
     docs = docs.withColumn("edited", F.concat(F.substring("text", F.lit(1), F.length("text") - half), F.substring("next_text", F.lit(1), half)))
     docs = docs.select("doc_id", F.length("text").cast("long").alias("n_chars"), "edited", "print", "next_print")
