@@ -88,3 +88,21 @@ def test_shared_exchanges_stay_shared(spark, root):
     assert _hash_exchanges(billing.customer_monthly(billing.clean_billing(bills, customers))) == 1
     assert _hash_exchanges(timeseries.monthly_balance(bills)) == 2
     assert _hash_exchanges(timeseries.customer_month_over_month(bills)) == 2
+
+
+@pytest.mark.parametrize("job", [sales.run_top_products_by_sales, sales.run_top_products_by_named_aggregate,
+                                 sales.run_product_share_of_category], ids=lambda j: j.__name__)
+def test_lines_are_summed_before_they_meet_products(spark, root, job):
+    kept = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = job(spark, root)._jdf.queryExecution().optimizedPlan().toString().split("\n")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", kept)
+    join = max(i for i, line in enumerate(plan) if "Join Inner" in line)  # the one nearest to the scans
+    below = next(line for line in plan[join + 1 :] if "Project" not in line and "Filter" not in line)
+    assert "Aggregate [product_id" in below
+
+
+def test_customer_spend_reads_orders_only(spark, root):
+    assert "Join" not in plan_text(sales.run_customer_spend_summary(spark, root))

@@ -6,8 +6,6 @@ from wattwise.plans import calendars, sales, sales_sql as q, staff
 CASES = [
     ("sales_by_year_territory", sales.run_sales_by_year_territory, q.SALES_BY_YEAR_TERRITORY_SQL),
     ("sales_lines_with_group_total", sales.run_sales_lines_with_group_total, q.SALES_LINES_WITH_GROUP_TOTAL_SQL),
-    ("sales_lines_with_group_total_window", sales.run_sales_lines_with_group_total_window,
-     q.SALES_LINES_WITH_GROUP_TOTAL_SQL),
     ("multi_quantity_lines_per_order", sales.run_multi_quantity_lines_per_order, q.MULTI_QUANTITY_LINES_PER_ORDER_SQL),
     ("multi_quantity_lines_subquery", sales.run_multi_quantity_lines_subquery, q.MULTI_QUANTITY_LINES_PER_ORDER_SQL),
     ("multi_quantity_lines_window", sales.run_multi_quantity_lines_window, q.MULTI_QUANTITY_LINES_PER_ORDER_SQL),

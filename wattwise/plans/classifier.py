@@ -60,7 +60,10 @@ def train(features: DataFrame, reg: float = 0.01) -> PipelineModel:
         StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True),
         LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, maxIter=100),
     ]
-    return Pipeline(stages=stages).fit(features)
+    # the fitted model holds on to the session; the saved one can be sent to any task
+    path = fresh_dir(features.sparkSession, "churn-model")
+    Pipeline(stages=stages).fit(features).save(path)
+    return PipelineModel.load(path)
 
 
 def score(model: PipelineModel, features: DataFrame) -> DataFrame:
@@ -82,7 +85,4 @@ def run_churn_status_classifier(spark: SparkSession, root: str) -> DataFrame:
     """Train on every labelled customer and score all customers."""
     feats = churn_features(read_table(spark, root, "energy_customers"), read_table(spark, root, "bills"),
                            read_table(spark, root, "payments")).cache()
-    # the fitted model holds on to the session; the saved one can be sent to any task
-    path = fresh_dir(spark, "churn-model")
-    train(feats).save(path)
-    return score(PipelineModel.load(path), feats)
+    return score(train(feats), feats)

@@ -49,27 +49,30 @@ def failed_rules(as_of: dt.date = AS_OF):
     )
 
 
-def clean_load(raw: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
-    """The validated readings: newest row per key, then every rule applied."""
-    latest = keep_latest(raw.select(*READING_COLS), KEYS, LATEST_ORDER)
-    ok = (
+def passes(as_of: dt.date = AS_OF):
+    """Whether a reading meets every rule."""
+    return (
         ~any_null(REQUIRED)
         & ~range_violation("usage_kwh", *USAGE_RANGE)
         & ~F.coalesce(F.col("meter_reading_date") > F.lit(as_of), F.lit(False))
     )
-    return latest.where(ok)
+
+
+def readings_by_key(raw: DataFrame) -> DataFrame:
+    """Per key its newest reading, as the struct ``latest``, and its rows ``n``."""
+    return raw.groupBy(*KEYS).agg(F.max(F.struct(*LATEST_ORDER)).alias("latest"), F.count(F.lit(1)).alias("n"))
+
+
+def clean_load(raw: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
+    """The validated readings: newest row per key, then every rule applied."""
+    return keep_latest(raw.select(*READING_COLS), KEYS, LATEST_ORDER).where(passes(as_of))
 
 
 def literal_clean_load(raw: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
     """The written form of the second load statement: every row of a
     duplicated key is dropped, then NULL, range and date rules apply."""
     dups = duplicate_keys(raw, KEYS).select(*KEYS)
-    ok = (
-        ~any_null(REQUIRED)
-        & ~range_violation("usage_kwh", *USAGE_RANGE)
-        & ~F.coalesce(F.col("meter_reading_date") > F.lit(as_of), F.lit(False))
-    )
-    return raw.select(*READING_COLS).join(dups, list(KEYS), "left_anti").where(ok)
+    return raw.select(*READING_COLS).join(dups, list(KEYS), "left_anti").where(passes(as_of))
 
 
 def error_log(raw: DataFrame, batch_id: int = BATCH_ID, run_ts: dt.datetime = RUN_TS) -> DataFrame:
@@ -85,7 +88,11 @@ def error_log(raw: DataFrame, batch_id: int = BATCH_ID, run_ts: dt.datetime = RU
 
 def duplicate_log(raw: DataFrame, batch_id: int = BATCH_ID, run_ts: dt.datetime = RUN_TS) -> DataFrame:
     """One DUPLICATE_RECORD entry per duplicated key."""
-    return duplicate_keys(raw, KEYS).select(
+    return _duplicates_logged(duplicate_keys(raw, KEYS), batch_id, run_ts)
+
+
+def _duplicates_logged(keys: DataFrame, batch_id: int, run_ts: dt.datetime) -> DataFrame:
+    return keys.select(
         F.lit(batch_id).cast("bigint").alias("batch_id"), *KEYS,
         F.lit("DUPLICATE_RECORD").alias("issue_type"), _ts(run_ts).alias("created_at"),
     )
@@ -136,10 +143,11 @@ def validated_load(spark: SparkSession, raw: DataFrame, target_root: str, as_of:
     the error, duplicate, invalid and summary logs (each published per batch).
     Returns the written tables read back.
 
-    Each step's row count is observed while its own write runs
-    (``DataFrame.observe``), so the summary row needs no further pass over
-    the raw table beyond its row count.  ``audit`` is an optional
-    ``StepAudit`` that records one row per step.
+    The readings are shuffled once: their newest rows and row counts by key
+    give the clean load, the duplicate log and the number of raw rows.  Each
+    step's row count is observed while its own write runs
+    (``DataFrame.observe``).  ``audit`` is an optional ``StepAudit`` that
+    records one row per step.
     """
     base = target_root.rstrip("/")
     outputs: dict[str, DataFrame] = {}
@@ -157,21 +165,25 @@ def validated_load(spark: SparkSession, raw: DataFrame, target_root: str, as_of:
         outputs[table] = back
         return back
 
-    # the four outputs are independent: their jobs are submitted together so
-    # the scheduler can overlap them (each still runs as ordinary Spark tasks)
-    work = [
-        ("null_check", "error_log", error_log(raw, batch_id, run_ts)),
-        ("duplicate_check", "duplicate_log", duplicate_log(raw, batch_id, run_ts)),
-        ("range_and_date_check", "invalid_data_log",
-         invalid_log(raw, as_of, batch_id, run_ts).withColumnRenamed("batch_id", "source_batch_id")
-         .withColumnRenamed("batch_id_run", "batch_id")),
-        ("load_clean", "customer_usage_main", clean_load(raw, as_of)),
-    ]
-    with ThreadPoolExecutor(max_workers=len(work)) as pool:
-        for f in [pool.submit(step, *w) for w in work]:
+    # the outputs are independent: their jobs are submitted together so the
+    # scheduler can overlap them (each still runs as ordinary Spark tasks)
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        invalid = invalid_log(raw, as_of, batch_id, run_ts).withColumnRenamed("batch_id", "source_batch_id")
+        work = [
+            pool.submit(step, "null_check", "error_log", error_log(raw, batch_id, run_ts)),
+            pool.submit(step, "range_and_date_check", "invalid_data_log", invalid.withColumnRenamed("batch_id_run", "batch_id")),
+        ]
+        keyed = materialize(readings_by_key(raw), "readings_by_key")
+        latest = keyed.select(*KEYS, "latest.*").select(*READING_COLS)
+        work += [
+            pool.submit(step, "duplicate_check", "duplicate_log", _duplicates_logged(keyed.where("n > 1"), batch_id, run_ts)),
+            pool.submit(step, "load_clean", "customer_usage_main", latest.where(passes(as_of))),
+        ]
+        total = keyed.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+        for f in work:
             f.result()
     summary = spark.createDataFrame(
-        [(batch_id, raw.count(), counts["null_check"], counts["duplicate_check"],
+        [(batch_id, total, counts["null_check"], counts["duplicate_check"],
           counts["range_and_date_check"], counts["load_clean"], run_ts)],
         "batch_id bigint, total_records bigint, null_count bigint, duplicate_count bigint, invalid_count bigint, "
         "loaded_count bigint, processed_at timestamp_ntz",

@@ -57,28 +57,19 @@ def lines_with_group_total(lines: DataFrame) -> DataFrame:
     """Each line beside its (order year, territory) total.
 
     Written as aggregate-and-join rather than ``sum() over (partition by ...)``:
-    a window would sort every line of a group in one task, while the grouped
-    totals are a small table (years x territories) joined back.
+    a window would sort every line of a group in one task.  The totals, a row
+    for each year and territory, are broadcast, so no line is shuffled to its
+    group.
     """
     keyed = lines.withColumn("order_year", F.year("order_date"))
     totals = keyed.groupBy("order_year", "territory").agg(
         F.sum("line_total").cast("decimal(30,4)").alias("group_total")
     )
-    return keyed.join(totals, ["order_year", "territory"], "left").select(
+    return keyed.join(F.broadcast(totals), ["order_year", "territory"], "left").select(
         "detail_id", "order_year", "territory", "line_total", "group_total"
     )
 
 
-def lines_with_group_total_window(lines: DataFrame) -> DataFrame:
-    """The same result with a partitioned window sum (kept for comparison)."""
-    keyed = lines.withColumn("order_year", F.year("order_date"))
-    w = Window.partitionBy("order_year", "territory")
-    return keyed.select(
-        "detail_id", "order_year", "territory", "line_total",
-        F.sum("line_total").over(w).cast("decimal(30,4)").alias("group_total"),
-    )
-
-
 def child_count(orders: DataFrame, details: DataFrame, via: str = "group") -> DataFrame:
     """Per order, the number of distinct lines with quantity above one (0 when none).
 
@@ -145,11 +136,21 @@ def line_total_lists(details: DataFrame) -> DataFrame:
 
 
 def product_totals(lines: DataFrame, products: DataFrame, agg: str = "sum", value: str = "line_total") -> DataFrame:
-    """Per product *name* (products sharing a name are one), an aggregate of ``value``."""
+    """Per product *name* (products sharing a name are one), an aggregate of ``value``.
+
+    Lines are aggregated per product first, so the join sees a row for each
+    product, however many lines the best-selling one has.
+    """
     if agg not in AGGREGATES:
         raise ValueError(f"aggregate {agg!r} is not allowed; choose one of {sorted(AGGREGATES)}")
     p = products.select("product_id", F.col("name").alias("product_name"))
-    return lines.join(p, "product_id", "inner").groupBy("product_name").agg(AGGREGATES[agg](value).alias("value"))
+    part = F.sum if agg == "avg" else AGGREGATES[agg]
+    per = lines.groupBy("product_id").agg(part(value).alias("part"), F.count(value).alias("n"))
+    if agg == "avg":
+        whole = F.sum("part") / F.nullif(F.sum("n"), F.lit(0))
+    else:
+        whole = (F.sum if agg == "count" else AGGREGATES[agg])("part")
+    return per.join(p, "product_id").groupBy("product_name").agg(whole.alias("value"))
 
 
 def top_products(details: DataFrame, products: DataFrame, n: int = 10) -> DataFrame:
@@ -191,9 +192,9 @@ def above_average(products: DataFrame, value: str = "list_price") -> DataFrame:
 def share_of_category(details: DataFrame, products: DataFrame) -> DataFrame:
     """Each product's share of its category's sales, as a percentage."""
     p = products.select("product_id", "category")
-    per = distinct_lines(details, "product_id", "line_total").join(p, "product_id", "inner").groupBy(
-        "product_id", "category").agg(
-        F.sum("line_total").cast("decimal(30,4)").alias("product_total")
+    sold = distinct_lines(details, "product_id", "line_total").groupBy("product_id").agg(F.sum("line_total").alias("sold"))
+    per = sold.join(p, "product_id").groupBy("product_id", "category").agg(
+        F.sum("sold").cast("decimal(30,4)").alias("product_total")
     )
     cat = per.groupBy("category").agg(F.sum("product_total").cast("decimal(30,4)").alias("category_total"))
     out = per.join(cat, "category", "left")
@@ -258,10 +259,11 @@ def customer_spend(trans: DataFrame) -> DataFrame:
 def vendor_sales(details: DataFrame, products: DataFrame, vendors: DataFrame) -> DataFrame:
     """Total quantity per vendor name, vendors coming from another source."""
     p = products.select("product_id", "vendor_id")
+    sold = distinct_lines(details, "product_id", "order_qty").groupBy("product_id").agg(F.sum("order_qty").alias("sold"))
     return (
-        distinct_lines(details, "product_id", "order_qty").join(p, "product_id", "inner")
+        sold.join(p, "product_id")
         .join(vendors.select("vendor_id", "vendor_name"), "vendor_id")
-        .groupBy("vendor_name").agg(F.sum("order_qty").cast("bigint").alias("total_quantity"))
+        .groupBy("vendor_name").agg(F.sum("sold").cast("bigint").alias("total_quantity"))
     )
 
 
@@ -280,15 +282,10 @@ def run_sales_by_year_territory(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_sales_lines_with_group_total(spark: SparkSession, root: str) -> DataFrame:
-    """Each sales line beside its order-year and territory total (aggregate and join back)."""
+    """Each sales line beside its order-year and territory total."""
     return lines_with_group_total(_lines(spark, root))
 
 
-def run_sales_lines_with_group_total_window(spark: SparkSession, root: str) -> DataFrame:
-    """Each sales line beside its order-year and territory total (partitioned window)."""
-    return lines_with_group_total_window(_lines(spark, root))
-
-
 def _child(spark: SparkSession, root: str, via: str) -> DataFrame:
     return child_count(read_table(spark, root, "shop_orders"), read_table(spark, root, "order_details"), via)
 
@@ -385,4 +382,5 @@ def run_transactions_clean(spark: SparkSession, root: str) -> DataFrame:
 
 def run_customer_spend_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per shop customer: mean spend, transactions and total discount."""
-    return customer_spend(run_transactions_clean(spark, root))
+    orders = read_table(spark, root, "shop_orders")  # names are not needed, so customers are not joined
+    return customer_spend(orders.select("customer_id", F.col("order_id").alias("trans_id"), F.col("total_due").alias("amount"), "discount"))

@@ -7,9 +7,10 @@ projection of casts, so it runs in the scan's own stage.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
@@ -23,8 +24,7 @@ from pyspark.sql.types import (
 )
 
 from wattwise.operators.tables import conform
-from wattwise.session import fresh_dir
-from wattwise.sources.sinks import write_csv
+from wattwise.sources.sinks import replace_folder, write_csv
 
 # Declared schemas of the CSV feeds, with the character widths of string columns.
 _TYPES = {
@@ -58,6 +58,7 @@ READING_SCHEMA = schema_of(
     "updated_timestamp TIMESTAMP_NTZ, batch_id BIGINT"
 )
 
+
 def _reader(spark: SparkSession, sep: str, header: bool):
     return (
         spark.read.option("header", header).option("sep", sep)
@@ -141,15 +142,17 @@ def read_messy_csv(spark: SparkSession, path: str | Sequence[str], schema: Struc
     ])
 
 
-def clean_messy_csv(spark: SparkSession, staging: str, schema: StructType, out: str | None = None,
-                    sep: str = ",") -> DataFrame:
-    """Clean a staging folder of messy CSV and write the clean rows as CSV
-    with a header in every file.  The clean files go to ``out`` (a new folder
-    next to the work area by default); the staging files are left in place.
-    Returns the clean rows read back from the written files."""
-    target = out or fresh_dir(spark, "csv_clean")
-    write_csv(read_messy_csv(spark, staging, schema, sep), target, sep)
-    return read_csv(spark, target, schema, sep=sep)
+def clean_messy_csv(spark: SparkSession, staging: str, schema: StructType, sep: str = ",") -> DataFrame:
+    """Clean a staging folder of messy CSV: afterwards it holds only clean
+    files, with a header in each.  They are written beside the folder and take
+    its place once their rows are all there; the messy files are kept under
+    another name.  Returns the clean rows read back from the folder."""
+    clean, seen = f"{staging.rstrip('/')}.clean-{uuid.uuid4().hex[:12]}", Observation()
+    write_csv(read_messy_csv(spark, staging, schema, sep).observe(seen, F.count(F.lit(1)).alias("rows")), clean, sep)
+    if (written := read_csv(spark, clean, schema, sep=sep).count()) != seen.get["rows"]:
+        raise RuntimeError(f"{clean} holds {written} rows instead of {seen.get['rows']}")
+    replace_folder(spark, clean, staging)
+    return read_csv(spark, staging, schema, sep=sep)
 
 
 def register_csv(spark: SparkSession, name: str, path: str, schema: StructType | None = None,

@@ -114,24 +114,31 @@ def publish_batch(df: DataFrame, table_root: str, batch_id: int) -> DataFrame:
 
 def read_batches(spark: SparkSession, table_root: str) -> DataFrame | None:
     """All published batches of a log written with ``publish_batch``, with
-    their ``batch_id``."""
+    their ``batch_id``, in one read."""
     fs, root = hadoop_fs(spark, table_root)
     if not fs.exists(root):
         return None
-    frames = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("batch_id="):
-            df = read_snapshot(spark, status.getPath().toString())
-            if df is not None:
-                batch = int(name.split("=", 1)[1])
-                frames.append(df.drop("batch_id").withColumn("batch_id", F.lit(batch).cast("bigint")))
-    if not frames:
+    folders = [s.getPath().toString() for s in fs.listStatus(root) if s.isDirectory() and s.getPath().getName().startswith("batch_id=")]
+    current = [(folder, read_text_file(spark, f"{folder}/{_POINTER}")) for folder in folders]
+    paths = [f"{folder}/v={version.strip()}" for folder, version in current if version]
+    if not paths:
         return None
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    rows = spark.read.option("basePath", table_root).parquet(*paths)
+    return rows.select(*[c for c in rows.columns if c not in ("batch_id", "v")], F.col("batch_id").cast("bigint"))
+
+
+def replace_folder(spark: SparkSession, new: str, target: str) -> str:
+    """Put the folder ``new`` in the place of ``target``.  Nothing is deleted:
+    the earlier folder is renamed, and its new path is returned."""
+    fs, place = hadoop_fs(spark, target)
+    source = hadoop_fs(spark, new)[1]
+    aside = place.suffix(f".before-{uuid.uuid4().hex[:12]}")
+    if not fs.rename(place, aside):
+        raise OSError(f"cannot rename {target}")
+    if not fs.rename(source, place):
+        fs.rename(aside, place)
+        raise OSError(f"cannot put {new} in the place of {target}")
+    return aside.toString()
 
 
 def write_csv(df: DataFrame, path: str, sep: str = ",") -> None:
