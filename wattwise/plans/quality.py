@@ -173,17 +173,17 @@ def validated_load(spark: SparkSession, raw: DataFrame, target_root: str, as_of:
             pool.submit(step, "null_check", "error_log", error_log(raw, batch_id, run_ts)),
             pool.submit(step, "range_and_date_check", "invalid_data_log", invalid.withColumnRenamed("batch_id_run", "batch_id")),
         ]
-        keyed = materialize(readings_by_key(raw), "readings_by_key")
+        read = Observation()
+        keyed = materialize(readings_by_key(raw).observe(read, F.sum("n").alias("rows")), "readings_by_key")
         latest = keyed.select(*KEYS, "latest.*").select(*READING_COLS)
         work += [
             pool.submit(step, "duplicate_check", "duplicate_log", _duplicates_logged(keyed.where("n > 1"), batch_id, run_ts)),
             pool.submit(step, "load_clean", "customer_usage_main", latest.where(passes(as_of))),
         ]
-        total = keyed.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
         for f in work:
             f.result()
     summary = spark.createDataFrame(
-        [(batch_id, total, counts["null_check"], counts["duplicate_check"],
+        [(batch_id, read.get["rows"] or 0, counts["null_check"], counts["duplicate_check"],
           counts["range_and_date_check"], counts["load_clean"], run_ts)],
         "batch_id bigint, total_records bigint, null_count bigint, duplicate_count bigint, invalid_count bigint, "
         "loaded_count bigint, processed_at timestamp_ntz",
