@@ -9,7 +9,9 @@ Neighbourhoods that are equal as a whole are counted, not compared.  Under an
 anchor with several different neighbourhoods, the texts from the anchor on are
 sorted, the common prefixes of neighbours give the tree of prefix intervals, and
 a stack scan visits them.  An interval whose members go on differently to the
-left splits into maximal repeats, each with all its occurrences.
+left splits into maximal repeats, each with all its occurrences.  Under a very
+common anchor, neighbourhoods are cut into parts with longer anchors, until few
+enough are left to be sorted together.
 """
 
 from __future__ import annotations
@@ -28,7 +30,8 @@ from wattwise.llm.frames import read_table, stored
 
 LENGTH, GRAM = 400, 32
 SLICE = 1 << 19  # bytes of text worked on at a time; a worker needs some hundred times as much memory
-COMPARED = 256  # different neighbourhoods of one anchor that are sorted together; more are matched window by window
+COMPARED = 256  # different neighbourhoods of one anchor that are sorted together; more get longer anchors first
+WIDTHS = (48, 6, 1)  # windows that share a longer anchor; a window by itself is its own anchor, which settles the rest
 
 
 def _window_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -152,40 +155,64 @@ def _compare(length: int):
     return run
 
 
-def _windows(length: int):
+def _parts(length: int, width: int):
+    """Cut neighbourhoods into parts of ``width`` windows or fewer, by the number
+    of bytes that a window has before the anchor.  A part's own anchor is all
+    that its windows have in common, so equal windows meet again."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "bytes", SLICE // 8):
-            row, start, digest = [], [], []
-            for r, data, first in zip(*(batch.column(c).to_pylist() for c in ("row", "bytes", "first")), strict=True):
-                for k in range(len(data) - length + 1):
-                    row.append(r), start.append(first + k), digest.append(xxhash.xxh3_128_digest(data[k : k + length]))
-            yield pa.RecordBatch.from_arrays([pa.array(row, pa.int64()), pa.array(start, pa.int64()), pa.array(digest, pa.binary())], ["row", "start", "window"])
+            out = []
+            for row, data, first, lead, copies in zip(*(batch.column(c).to_pylist() for c in ("row", "bytes", "first", "lead", "copies")), strict=True):
+                least = lead - (len(data) - length)
+                for low in range(least // width * width, lead + 1, width):
+                    a, b = max(least, low), min(lead, low + width - 1)
+                    anchor = xxhash.xxh3_64_digest(data[lead - low : lead + length - (low + width - 1)], seed=low)
+                    out.append((row, first, first + lead - b, b - a + 1, b, copies, int.from_bytes(anchor, "little", signed=True),
+                                xxhash.xxh3_128_digest(data[lead - b : lead - a + length])))
+            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in out], kind) for k, kind in enumerate(kinds)],
+                                             ["row", "home", "first", "starts", "lead", "copies", "anchor", "digest"])
 
     return run
 
 
-def repeated_spans(texts: DataFrame, length: int = LENGTH, gram: int = GRAM, compared: int = COMPARED) -> DataFrame:
-    """Spans (row, start, size), in bytes, that cover every byte of ``texts``
-    (row, a unique number, and text) which lies in ``length`` bytes that also
-    start elsewhere.  Spans may overlap.  Null texts have none."""
-    areas = stored(texts.mapInArrow(
-        _neighbourhoods(length, gram), "row long, first long, starts int, lead int, anchor long, digest binary"), "areas")
-    kinds = areas.groupBy("anchor", "digest").agg(F.count("*").alias("copies"), F.min(F.struct("row", "first", "starts", "lead")).alias("one"))
-    kinds = stored(kinds, "kinds")
+def _matched(areas: DataFrame, held: DataFrame, length: int, compared: int) -> tuple[DataFrame, DataFrame]:
+    """Spans of the ``areas`` that have equal windows under one anchor, and the
+    areas under anchors with more than ``compared`` kinds, still to be matched.
+    ``held`` has the bytes of each (row, home)."""
+    kinds = stored(areas.groupBy("anchor", "digest").agg(
+        F.sum("copies").alias("copies"), F.min(F.struct("row", "home", "first", "starts", "lead")).alias("one")), "kinds")
+    size = (F.col("starts") + length - 1).cast("long")
     twice = kinds.where("copies > 1").select("anchor", "digest")
-    whole = areas.join(twice, ["anchor", "digest"], "left_semi").select("row", F.col("first").alias("start"), (F.col("starts") + length - 1).cast("long").alias("size"))
+    whole = areas.join(twice, ["anchor", "digest"], "left_semi").select("row", F.col("first").alias("start"), size.alias("size"))
 
     several = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), F.min("copies").alias("least")).where("kinds > 1 AND least = 1")
     open_kinds = kinds.join(several, "anchor").select("anchor", "copies", "kinds", "one.*")
-    size = F.col("starts") + length - 1
-    taken = open_kinds.join(texts, "row").withColumn("bytes", F.substring(F.encode("text", "UTF-8"), (F.col("first") + 1).cast("int"), size)).drop("text")
-    taken = stored(taken, "compared")
+    taken = stored(open_kinds.join(held, ["row", "home"]).withColumn(
+        "bytes", F.substring("held", (F.col("first") - F.col("home") + 1).cast("int"), size.cast("int"))).drop("held", "home"), "compared")
     few = taken.where(F.col("kinds") <= compared).repartition("anchor").sortWithinPartitions("anchor")
     part = few.select("anchor", "row", "bytes", "lead", "first", "copies").mapInArrow(_compare(length), "row long, start long, size long")
-    windows = taken.where(F.col("kinds") > compared).select("row", "bytes", "first").mapInArrow(_windows(length), "row long, start long, window binary")
-    again = windows.groupBy("window").agg(F.count("*").alias("n")).where("n > 1")
-    many = windows.join(again, "window", "left_semi").select("row", "start", F.lit(length).cast("long").alias("size"))
-    return whole.unionAll(part).unionAll(many)
+    return whole.unionAll(part), taken.where(F.col("kinds") > compared)
+
+
+def repeated_spans(texts: DataFrame, length: int = LENGTH, gram: int = GRAM, compared: int = COMPARED) -> DataFrame:
+    """Spans (row, start, size), in bytes, that cover every byte of ``texts``
+    (row, a unique number, and text) which lies in ``length`` bytes that also
+    start elsewhere.  Spans may overlap.  Null texts have none."""
+    areas = stored(texts.mapInArrow(
+        _neighbourhoods(length, gram), "row long, first long, starts int, lead int, anchor long, digest binary"), "areas")
+    areas = areas.withColumns({"home": F.lit(0).cast("long"), "copies": F.lit(1).cast("long")})
+    held = texts.select("row", F.lit(0).cast("long").alias("home"), F.encode("text", "UTF-8").alias("held"))
+    spans, many = _matched(areas, held, length, compared)
+    for width in WIDTHS:
+        if many.isEmpty():
+            break
+        areas = stored(many.select("row", "bytes", "first", "lead", "copies").mapInArrow(
+            _parts(length, width), "row long, home long, first long, starts int, lead int, copies long, anchor long, digest binary"), "areas")
+        held = many.select("row", F.col("first").alias("home"), F.col("bytes").alias("held"))
+        more, many = _matched(areas, held, length, compared)
+        spans = spans.unionAll(more)
+    return spans
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
