@@ -143,3 +143,28 @@ def test_scd2_closes_a_version_that_starts_later(spark):
     rows = scd2(dim, staged, "customer_id", ["address"], dt.date(2024, 3, 1), carry=["customer_name", "email", "plan_type"]).collect()
     assert {(r.address, r.start_date, r.end_date, r.current_flag) for r in rows} == {
         ("A", later, dt.date(2024, 2, 29), "N"), ("B", dt.date(2024, 3, 1), OPEN, "Y")}
+
+
+def _versions(dim):
+    return sorted((tuple(r) for r in dim.drop("customer_key").collect()), key=str)
+
+
+def test_days_at_once_equal_one_load_a_day(spark, tmp_path):
+    day = lambda d, h=1: dt.datetime(2024, 3, d, h)
+    rows = [
+        (10, "Ann", "a@x", "Fix", "B", day(1)), (10, "Ann", "a@x", "Fix", "C", day(1, 5)),  # the day's last row counts
+        (10, "Ann", "b@x", "Var", "C", day(2)), (10, "Ann", "a@x", "Fix", "A", day(4)), (10, "Ann", "a@x", "Fix", "C", day(5)),
+        (20, "Bob", None, "Var", None, day(2)), (20, None, None, "Var", None, day(3)), (30, "Cy", "c@x", "Fix", "C2", day(3)),
+        (50, "Eve", "e@x", "Var", "E", day(2)), (50, "Eve", "e@x", "Var", "E", day(3)), (50, "Eve", None, "Fix", "F", day(5)),
+        (10, "Ann", "a@x", "Fix", "OLD", dt.datetime(2023, 6, 1)),
+    ]
+    updates = spark.createDataFrame(rows, UPD_SCHEMA)
+    want = _dim(spark)
+    for d in range(1, 6):
+        after = dimensions.load_scd2(want, updates.where(F.to_date("last_updated_at") == F.lit(dt.date(2024, 3, d))), dt.date(2024, 3, d))
+        want = spark.createDataFrame(after.collect(), after.schema)
+    assert _versions(dimensions.load_scd2_days(_dim(spark), updates)) == _versions(want)
+    for until in (2, 3, 3, 5, 5):  # runs that build on each other, two of them repeated
+        got = dimensions.catch_up(_dim(spark), updates, str(tmp_path / "dim"), dt.date(2024, 3, until))
+    assert _versions(got) == _versions(want)
+    assert got.select("customer_key").distinct().count() == got.count()

@@ -9,10 +9,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattwise.operators.scd import (
+    OPEN_END,
+    assign_keys,
     extract_changes,
     latest_per_key,
     multiple_current,
@@ -21,7 +23,7 @@ from wattwise.operators.scd import (
     scd2,
 )
 from wattwise.session import fresh_dir
-from wattwise.sources.sinks import materialize, publish_snapshot
+from wattwise.sources.sinks import materialize, publish_snapshot, read_snapshot
 from wattwise.sources.tables import read_table
 
 AS_OF = dt.date(2025, 1, 1)
@@ -43,6 +45,49 @@ def load_scd2(dim: DataFrame, updates: DataFrame, as_of: dt.date = AS_OF) -> Dat
                 carry=["email", "plan_type"])
 
 
+def load_scd2_days(dim: DataFrame, updates: DataFrame) -> DataFrame:
+    """The versioned dimension after one ``load_scd2`` for each day of the staged
+    changes, worked out in one pass.
+
+    A version always has the values of the customer's last day before it, so a
+    day opens one exactly when its newest row differs from the day before.  Of
+    different rows with the same newest timestamp, the greatest counts.
+    """
+    tracked = ("customer_name", "address")
+    day, values = F.to_date(TS), F.struct(*tracked)
+    staged = extract_changes(updates, dim, TS).where(F.col(KEY).isNotNull())
+    daily = staged.groupBy(KEY, day.alias("start_date")).agg(
+        F.max(F.struct(TS, "customer_name", "email", "plan_type", "address")).alias("row")).select(KEY, "start_date", "row.*")
+    current = dim.where("current_flag = 'Y'").groupBy(KEY).agg(F.max(F.struct("start_date", "customer_key", *tracked)).alias("held"))
+    held = F.when(F.col("held").isNotNull(), F.struct(*[F.col("held")[c].alias(c) for c in tracked]))
+    days = Window.partitionBy(KEY).orderBy("start_date")
+    before = F.coalesce(F.lag(values).over(days), held)
+    opened = daily.join(current, KEY, "left").withColumn("before", before).where(
+        F.col("before").isNull() | ~values.eqNullSafe(F.col("before")))
+    following = F.lead("start_date").over(days)
+    opened = opened.withColumns({
+        "end_date": F.coalesce(F.date_sub(following, 1), F.lit(OPEN_END)),
+        "current_flag": F.when(following.isNull(), "Y").otherwise("N")})
+    opened = materialize(opened.select(*[c for c in DIM_COLUMNS if c != "customer_key"]), "opened_versions")
+
+    first = opened.groupBy(KEY).agg(F.min("start_date").alias("changed"))
+    closes = F.col("changed").isNotNull() & (F.col("current_flag") == "Y")
+    kept = dim.select(*DIM_COLUMNS).join(first, KEY, "left").where(~F.coalesce(closes & (F.col("start_date") == F.col("changed")), F.lit(False)))
+    kept = kept.withColumns({
+        "end_date": F.when(closes, F.date_sub("changed", 1)).otherwise(F.col("end_date")),
+        "current_flag": F.when(closes, "N").otherwise(F.col("current_flag"))})
+    return kept.select(*DIM_COLUMNS).unionByName(assign_keys(opened, dim, "customer_key", [KEY, "start_date"]))
+
+
+def catch_up(given: DataFrame, updates: DataFrame, table_root: str, until: dt.date) -> DataFrame:
+    """Load all days up to ``until`` into the dimension published under
+    ``table_root`` (``given``, if there is none yet) and publish the result there.
+    A failed run leaves the earlier version published; a repeated one changes nothing."""
+    published = read_snapshot(given.sparkSession, table_root)
+    dim = given if published is None else published
+    return publish_snapshot(load_scd2_days(dim, updates.where(F.to_date(TS) <= F.lit(until))), table_root)
+
+
 def load_scd2_null_end(dim: DataFrame, updates: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
     """Versioned load tracking name, e-mail, plan and address; open versions end NULL."""
     return scd2(dim.select(*DIM_COLUMNS), staged_changes(dim, updates), KEY,
@@ -78,6 +123,17 @@ def run_customer_dim_scd2_load(spark: SparkSession, root: str) -> DataFrame:
     return publish_snapshot(load_scd2(dim, updates), fresh_dir(spark, "dim_customer"))
 
 
+def run_customer_dim_successive_loads(spark: SparkSession, root: str) -> DataFrame:
+    """Daily Type 2 loads in runs of a month, each from the dimension that the run before published."""
+    dim, updates = _inputs(spark, root)
+    months = extract_changes(updates, dim, TS).select(F.last_day(TS).alias("until")).distinct().orderBy("until").collect()
+    table = fresh_dir(spark, "dim_customer")
+    loaded = dim.select(*DIM_COLUMNS)
+    for month in months:
+        loaded = catch_up(dim, updates, table, month.until)
+    return loaded
+
+
 def run_customer_dim_scd2_null_end(spark: SparkSession, root: str) -> DataFrame:
     """Type 2 load tracking four attributes with NULL open ends, published as a new snapshot."""
     dim, updates = _inputs(spark, root)
