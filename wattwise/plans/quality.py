@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from wattwise.functions import pct
 from wattwise.operators.dedup import any_null, duplicate_keys, keep_latest, range_violation
-from wattwise.sources.sinks import materialize, publish_batch
+from wattwise.sources.sinks import materialize, publish_batch, read_batches
 from wattwise.sources.tables import read_table
 from wattwise.session import work_dir
 
@@ -33,6 +33,7 @@ KEYS = ("customer_id", "meter_reading_date")
 REQUIRED = ("customer_id", "meter_reading_date", "usage_kwh")
 LATEST_ORDER = ("updated_timestamp", "meter_id", "usage_kwh")
 USAGE_RANGE = (0, 2000)
+NEWEST = "newest_readings"  # per batch, each key's newest reading, valid or not
 READING_COLS = ("customer_id", "meter_reading_date", "usage_kwh", "meter_id", "updated_timestamp")
 
 
@@ -68,6 +69,14 @@ def clean_load(raw: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
     return keep_latest(raw.select(*READING_COLS), KEYS, LATEST_ORDER).where(passes(as_of))
 
 
+def current_readings(spark: SparkSession, target_root: str, as_of: dt.date = AS_OF) -> DataFrame | None:
+    """The validated readings over all batches loaded under ``target_root``, as
+    one load of all their rows would give them: a correction replaces the
+    readings of earlier batches, and one that fails a rule removes them."""
+    newest = read_batches(spark, f"{target_root.rstrip('/')}/{NEWEST}")
+    return None if newest is None else clean_load(newest, as_of)
+
+
 def literal_clean_load(raw: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
     """The written form of the second load statement: every row of a
     duplicated key is dropped, then NULL, range and date rules apply."""
@@ -174,8 +183,9 @@ def validated_load(spark: SparkSession, raw: DataFrame, target_root: str, as_of:
             pool.submit(step, "range_and_date_check", "invalid_data_log", invalid.withColumnRenamed("batch_id_run", "batch_id")),
         ]
         read = Observation()
-        keyed = materialize(readings_by_key(raw).observe(read, F.sum("n").alias("rows")), "readings_by_key")
-        latest = keyed.select(*KEYS, "latest.*").select(*READING_COLS)
+        newest = readings_by_key(raw).observe(read, F.sum("n").alias("rows")).select(*KEYS, "latest.*", "n")
+        keyed = publish_batch(newest, f"{base}/{NEWEST}", batch_id)
+        latest = keyed.select(*READING_COLS)
         work += [
             pool.submit(step, "duplicate_check", "duplicate_log", _duplicates_logged(keyed.where("n > 1"), batch_id, run_ts)),
             pool.submit(step, "load_clean", "customer_usage_main", latest.where(passes(as_of))),
