@@ -63,5 +63,15 @@ def test_signature_estimates_probability_jaccard():
     assert abs((both[0] == both[1]).mean() - shared / (2 * n - shared)) < 0.03
 
 
+def test_repeated_line_does_not_hide_a_copy(spark):
+    """Made-up texts that differ only in how often one line comes."""
+    rows = []
+    for k in range(20):
+        words, line = [f"w{k}x{i}" for i in range(300)], f"again and again the same nine words {k} here "
+        rows += [(2 * k, " ".join(words) + " " + line), (2 * k + 1, " ".join(words) + " " + line * 200)]
+    found = near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in found} == brute(rows) == {i: i - i % 2 for i in range(40)}
+
+
 def test_empty_table(spark):
     assert near_duplicate_classes(spark.createDataFrame([], "doc_id long, text string")).collect() == []

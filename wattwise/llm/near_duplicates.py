@@ -1,11 +1,11 @@
 """Near-duplicate documents by ProbMinHash signatures.
 
-A document is the weighted set of its five-word shingles, a shingle's weight
-being its count.  Every shingle sends exponential arrivals, at the rate of its
-weight, to random registers; a register keeps the shingle that arrives first.
-Two documents agree in a register with a chance equal to their probability
-Jaccard similarity.  Arrivals stop as soon as they are later than everything a
-document's registers hold.
+A document is the set of its five-word shingles.  Every shingle sends
+exponential arrivals, at the rate of its weight, to random registers; a register
+keeps the shingle that arrives first.  All weights are 1, however often a shingle
+occurs, so two documents agree in a register with a chance equal to the Jaccard
+similarity that decides about them.  Arrivals stop as soon as they are later than
+everything a document's registers hold.
 
 Bands of registers propose pairs, and the shingle sets of a pair decide.
 Equal texts are one candidate, and inside a band every candidate meets one
@@ -59,10 +59,9 @@ def _describe(size: int, bands: int, rows: int):
             new = np.ones(len(shingle), bool)
             new[1:] = (shingle[1:] != shingle[:-1]) | (owner[1:] != owner[:-1])
             head = np.flatnonzero(new)
-            count = np.diff(np.append(head, len(shingle)))
             shingle, owner = shingle[head], owner[head]
             n = batch.num_rows
-            kept = signatures(shingle, count.astype(np.float64), owner, n, bands * rows)
+            kept = signatures(shingle, np.ones(len(shingle)), owner, n, bands * rows)
             band = np.zeros((n, bands), np.uint64)
             for k in range(rows):
                 band = mix(band * np.uint64(3) + kept[:, k::rows])
