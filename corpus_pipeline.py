@@ -26,8 +26,13 @@ def clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates."""
-    return keep_one(docs, near_duplicate_classes(docs)).select(*docs.columns)
+    """Keep one document of each group of near-duplicates.
+
+    Rows are told apart by a key of their own, since ids may be missing or shared.
+    """
+    rows = stored(docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("row_key")), "numbered")
+    classes = near_duplicate_classes(rows.select("row_key", "row.text"), id_column="row_key")
+    return keep_one(rows, classes, id_column="row_key").select("row.*")
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

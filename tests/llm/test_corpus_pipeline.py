@@ -22,3 +22,12 @@ def test_stages(spark, root):
     assert near_duplicate_classes(docs).where("doc_id <> class_id").count() <= 2  # masking may make two texts alike
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, root).select("doc_id").distinct().collect()
     assert {r.doc_id for r in packed} == ids["mixing sources"]
+
+
+def test_one_row_stays_of_each_class_whatever_its_id(spark):
+    """Made-up rows with missing, shared and repeated ids."""
+    text = {k: " ".join(f"{k}{i}" for i in range(60)) for k in "abcd"}
+    rows = [(1, text["a"]), (2, text["a"]), (2, text["b"]), (None, text["c"]), (3, text["d"]), (3, text["d"]), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    kept = [tuple(r) for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()]
+    assert sorted(kept, key=str) == sorted([rows[0], rows[2], rows[3], rows[4], rows[6]], key=str)
