@@ -73,5 +73,19 @@ def test_repeated_line_does_not_hide_a_copy(spark):
     assert {r.doc_id: r.class_id for r in found} == brute(rows) == {i: i - i % 2 for i in range(40)}
 
 
+def test_copies_that_only_resemble_their_original(spark):
+    """Made-up copies of one text, each changed in other places; the original has the highest id."""
+    pick = random.Random(3)
+    first = [f"w{i}" for i in range(300)]
+    rows = [(900, " ".join(first))]
+    for k in range(600):
+        words = list(first)
+        for i in range(6):
+            words[50 * i + 5 + pick.randrange(40)] = f"changed{k}x{i}"
+        rows.append((k, " ".join(words)))
+    found = near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(found) == 601 and {r.class_id for r in found} == {0}
+
+
 def test_empty_table(spark):
     assert near_duplicate_classes(spark.createDataFrame([], "doc_id long, text string")).collect() == []

@@ -11,7 +11,8 @@ Bands of registers propose pairs, and the shingle sets of a pair decide.
 Equal texts are one candidate, and inside a band every candidate meets one
 representative instead of all others, so a group of any size costs one pair a
 member.  Classes that still share a band afterwards meet once more through
-other representatives.
+other representatives.  Where several are left even then, all their members are
+compared, in blocks that spread a large band over many tasks.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ from wattwise.llm.frames import connected, read_table, stored
 
 WORDS, SIMILARITY = 5, 0.8
 BANDS, ROWS = 20, 5
+BLOCK, WIDTH = 256, 4096  # documents in a block, and shingles looked at together, when all pairs are compared
 
 
 def signatures(element: np.ndarray, weight: np.ndarray, owner: np.ndarray, owners: int,
@@ -89,6 +91,58 @@ def _alike(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
             .where(both >= similarity * (F.size("sa") + F.size("sb") - both)).select("a", "b"))
 
 
+def _merge(similarity: float):
+    """Compare all documents of a cell; rows (a, b) link the roots of classes that belong together."""
+
+    def run(cell: pa.Table) -> pa.Table:
+        cell = cell.combine_chunks()
+        root, lists = cell["root"].to_numpy(), cell["shingles"].chunk(0)
+        size = lists.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
+        _, place, count = np.unique(lists.flatten().to_numpy(), return_inverse=True, return_counts=True)
+        shared = count[place] > 1
+        owner, place = np.repeat(np.arange(len(root)), size)[shared], (np.cumsum(count > 1) - 1)[place[shared]]
+        order = np.argsort(place, kind="stable")
+        owner, place = owner[order], place[order]
+        both = np.zeros((len(root), len(root)), np.float32)
+        for at in range(0, int((count > 1).sum()), WIDTH):
+            here = slice(*np.searchsorted(place, (at, at + WIDTH)))
+            has = np.zeros((len(root), WIDTH), np.float32)
+            has[owner[here], place[here] - at] = 1
+            both += has @ has.T
+        both = both.astype(np.float64)
+        alike = (both >= similarity * (size[:, None] + size - both)) | (root[:, None] == root)
+        least, before = root, None
+        while before is None or (least != before).any():
+            before, least = least, np.where(alike, least, np.iinfo(np.int64).max).min(1)
+        links = np.unique(np.stack((root, least))[:, root != least], axis=1)
+        return pa.table({"a": links[0], "b": links[1]})
+
+    return run
+
+
+def _settle(shared: DataFrame, roots: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Links between the classes that still share a band: every two members of
+    different classes are compared.
+
+    The largest class of a band needs no comparison within itself, so its
+    blocks meet only those of the other classes.
+    """
+    members = shared.join(roots, shared["id"] == roots["node"], "left").select("band", "id", F.coalesce("root", "id").alias("root"))
+    crowds = members.groupBy("band", "root").agg(F.count("*").alias("n")).groupBy("band").agg(
+        F.max(F.struct("n", "root")).alias("main"), F.sum("n").alias("n"), F.count("*").alias("classes")).where("classes > 1")
+    crowds = crowds.select("band", F.col("main.root").alias("main"), F.ceil(F.col("main.n") / BLOCK).alias("mains"),
+                           F.ceil((F.col("n") - F.col("main.n")) / BLOCK).alias("others"))
+    largest, deal = F.col("root") == F.col("main"), F.xxhash64("id")
+    dealt = members.join(crowds, "band").withColumns({
+        "block": F.when(largest, F.col("others") + F.pmod(deal, "mains")).otherwise(F.pmod(deal, "others")),
+        "blocks": F.col("others") + F.when(largest, 0).otherwise(F.col("mains"))})
+    meets = F.explode(F.filter(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda x: x != F.col("block")))
+    cells = dealt.select("band", "id", "root", "block", meets.alias("other")).select(
+        "band", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"), "id", "root")
+    return cells.join(sets.select("id", "shingles"), "id").groupBy("band", "one", "two").applyInArrow(
+        _merge(similarity), "a long, b long")
+
+
 def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                            words: int = WORDS, similarity: float = SIMILARITY,
                            bands: int = BANDS, rows: int = ROWS) -> DataFrame:
@@ -123,8 +177,10 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
     picked = heads.groupBy("band").agg(F.min_by("id", F.xxhash64("band", "id")).alias("rep"), F.count("*").alias("n")).where("n > 1")
     more = heads.join(picked, "band").where("id <> rep").select(
         F.greatest("id", "rep").alias("a"), F.least("id", "rep").alias("b")).distinct()
-    links = links.unionAll(_alike(more.join(links, ["a", "b"], "left_anti"), described, similarity))
+    links = stored(links.unionAll(_alike(more.join(links, ["a", "b"], "left_anti"), described, similarity)), "pairs")
 
+    # a band's first representative has met all others there
+    links = links.unionAll(_settle(shared.where("id <> rep"), connected(links), described, similarity))
     roots = connected(links.unionAll(copies))
     ids = same.select("id").distinct()
     return ids.join(roots, ids["id"] == roots["node"], "left").select(
