@@ -18,7 +18,7 @@ def both():
 
 
 def same(both, text):
-    ids = both[0].encode(text)
+    [ids] = both[0].encode([text])
     assert np.frombuffer(ids, "<u4").tolist() == both[1].encode(text, add_special_tokens=False).ids
     assert both[0].decode(ids) == text
 

@@ -13,7 +13,7 @@ import os
 import re
 import struct
 from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -33,6 +33,8 @@ _SPLIT = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=True)
 
 #: A space before something else always begins a word, so texts may be cut there.
 _STRETCHES = re.compile(r"(?= \S)")
+_MOST_KEPT = 800_000  # words and stretches whose ids are remembered
+_SHORT_WORD = 128  # bytes; shorter words are merged many at a time
 _LONG_WORD = 4096  # bytes; numbers of longer words are kept in compact arrays
 _NONE = 2**63 - 1
 
@@ -46,21 +48,6 @@ def _bytes_of(shown: str) -> bytes:
     return bytes(_BYTE_OF[c] for c in shown) if all(c in _BYTE_OF for c in shown) else shown.encode()
 
 
-class _Remembered(dict):
-    """Results of ``make`` for short texts seen before, up to ``most`` of them."""
-
-    def __init__(self, make: Callable[[str], bytes], longest: int = 64, most: int = 400_000):
-        self.make, self.longest, self.most = make, longest, most
-
-    def __missing__(self, text: str) -> bytes:
-        made = self.make(text)
-        if len(text) <= self.longest:
-            if len(self) >= self.most:
-                self.clear()
-            self[text] = made
-        return made
-
-
 class BytePairs:
     """Encoder and decoder for the content of a vocabulary file (JSON)."""
 
@@ -71,16 +58,20 @@ class BytePairs:
         if parsed["normalizer"] or any(t["lstrip"] or t["rstrip"] or t["single_word"] for t in parsed["added_tokens"]):
             raise ValueError("normalizers and added tokens that take in their surroundings are not supported")
         longest_first = sorted(self.special, key=len, reverse=True)
-        self._marks = re.compile("|".join(map(re.escape, longest_first))) if longest_first else None
+        self._marks = re.compile(f"({'|'.join(map(re.escape, longest_first))})") if longest_first else None
         self.pieces = {i: _bytes_of(shown) for shown, i in (ids | self.special).items()}
         self._byte_ids = {b: ids[shown] for shown, b in _BYTE_OF.items()}
         pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in parsed["model"]["merges"]]
         self._ranks = {ids[left] << 32 | ids[right]: rank for rank, (left, right) in enumerate(pairs)}
         self._made = [ids[left + right] for left, right in pairs]
-        self._words, self._stretches = _Remembered(self._merge), _Remembered(self._stretch)
+        self._pairs = np.array(sorted(self._ranks), np.int64)  # the same table for many pairs at once
+        self._pair_ranks = np.array([self._ranks[pair] for pair in self._pairs.tolist()], np.int64)
+        self._made_ids = np.array(self._made, np.int64)
+        self._words: dict[str, bytes] = {}
+        self._stretches: dict[str, bytes] = {}
 
     def _merge(self, word: str) -> bytes:
-        """The ids of one word, as little-endian unsigned 32-bit integers."""
+        """The ids of one word of any length."""
         parts = [self._byte_ids[b] for b in word.encode()]
         n, ranks, made = len(parts), self._ranks, self._made
         # tree[width + i]: rank of the pair that begins at i, times n, plus i; an inner node holds the least below it
@@ -119,19 +110,90 @@ class BytePairs:
         ids = [p for p in parts if p >= 0]
         return struct.pack(f"<{len(ids)}I", *ids)
 
-    def _stretch(self, text: str) -> bytes:
-        words = [text[a:b] for _, (a, b) in _SPLIT.pre_tokenize_str(text)] if _LATER.search(text) else _WORDS.findall(text)
-        return b"".join(map(self._words.__getitem__, words))
-
-    def _plain(self, text: str) -> bytes:
-        return b"".join(map(self._stretches.__getitem__, _STRETCHES.split(text)))
-
-    def encode(self, text: str) -> bytes:
-        ids, at = [], 0
-        for mark in self._marks.finditer(text) if self._marks else ():
-            ids += self._plain(text[at : mark.start()]), self.special[mark[0]].to_bytes(4, "little")
-            at = mark.end()
-        return b"".join([*ids, self._plain(text[at:])])
+    def _ranks_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        pairs = left << 32 | right
+        at = np.minimum(np.searchsorted(self._pairs, pairs), len(self._pairs) - 1)
+        return np.where((self._pairs[at] == pairs) & (right >= 0), self._pair_ranks[at], -1)
+
+    def _merge_many(self, words: list[bytes], width: int) -> list[bytes]:
+        """The ids of many words of at most ``width`` bytes (a power of two).
+
+        The same merges as in ``_merge``, one in every word at a time: each row
+        of ``tree`` is a word's segment tree.  The last column of the other
+        tables stands for what lies beyond a word's ends.
+        """
+        lengths = np.fromiter(map(len, words), np.int64, len(words))
+        parts = np.full((len(words), width + 1), -1)
+        within = np.arange(width + 1) < lengths[:, None]
+        byte_ids = np.array([self._byte_ids[b] for b in range(256)])
+        parts[within] = byte_ids[np.frombuffer(b"".join(words), np.uint8)]
+        after = np.where(np.arange(1, width + 2) < lengths[:, None], np.arange(1, width + 2), width)
+        before = np.tile(np.arange(-1, width), (len(words), 1))
+        tree = np.full((len(words), 2 * width), _NONE)
+        ranks = self._ranks_of(parts[:, :-1], parts[:, 1:])
+        tree[:, width:] = np.where(ranks >= 0, ranks * width + np.arange(width), _NONE)
+        for i in range(width - 1, 0, -1):
+            tree[:, i] = np.minimum(tree[:, 2 * i], tree[:, 2 * i + 1])
+        row = np.arange(len(words))
+        while len(row := row[tree[row, 1] != _NONE]):
+            rank, i = np.divmod(tree[row, 1], width)
+            gone, left = after[row, i], before[row, i]
+            right = after[row, gone]
+            parts[row, i], parts[row, gone] = self._made_ids[rank], -1
+            after[row, i], before[row, right] = right, i
+            new, old = self._ranks_of(parts[row, i], parts[row, right]), self._ranks_of(parts[row, left], parts[row, i])
+            old[left < 0] = -1
+            for at, found in ((gone, -1), (i, new), (np.where(left < 0, gone, left), old)):
+                tree[row, width + at] = np.where(found < 0, _NONE, found * width + at)
+            for at in (gone, i, np.maximum(left, 0)):
+                at = at + width
+                while at[0] > 1:
+                    at = at >> 1
+                    tree[row, at] = np.minimum(tree[row, 2 * at], tree[row, 2 * at + 1])
+        ids = parts[parts >= 0].astype("<u4").tobytes()
+        ends = np.cumsum((parts >= 0).sum(axis=1)) * 4
+        return [ids[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist(), strict=True)]
+
+    def _learn(self, words: set[str]) -> None:
+        """Work out the ids of words not met before."""
+        sized: dict[int, list[str]] = {}
+        for word in words:
+            sized.setdefault((4 * len(word) - 1).bit_length(), []).append(word)  # a character has up to four bytes
+        for bits, alike in sized.items():
+            if 1 << bits > _SHORT_WORD:
+                self._words.update((word, self._merge(word)) for word in alike)
+            else:
+                coded = [word.encode() for word in alike]
+                width = 1 << (max(map(len, coded)) - 1).bit_length()
+                self._words.update(zip(alike, self._merge_many(coded, width), strict=True))
+
+    def _cut(self, text: str) -> list[str]:
+        """The special tokens in a text, and stretches of whole words between them."""
+        if not self._marks or not self._marks.search(text):
+            return _STRETCHES.split(text)
+        return [s for part in self._marks.split(text) for s in ([part] if part in self.special else _STRETCHES.split(part))]
+
+    def _split(self, stretch: str) -> list[str]:
+        if stretch in self.special:
+            return [stretch]
+        return [stretch[a:b] for _, (a, b) in _SPLIT.pre_tokenize_str(stretch)] if _LATER.search(stretch) else _WORDS.findall(stretch)
+
+    def encode(self, texts: Sequence[str]) -> list[bytes]:
+        """The ids of every text, as little-endian unsigned 32-bit integers in a row."""
+        if len(self._words) + len(self._stretches) > _MOST_KEPT:
+            self._words.clear(), self._stretches.clear()
+        self._words.update((mark, i.to_bytes(4, "little")) for mark, i in self.special.items())
+        cut = [self._cut(text) for text in texts]
+        fresh = {s: self._split(s) for s in set().union(*cut) if s not in self._stretches}
+        self._learn({w for words in fresh.values() for w in words if w not in self._words})
+        self._stretches.update((s, b"".join(map(self._words.__getitem__, words))) for s, words in fresh.items())
+        coded = [b"".join(map(self._stretches.__getitem__, stretches)) for stretches in cut]
+        for long in [s for s in fresh if len(s) > _SHORT_WORD]:
+            del self._stretches[long]
+            for word in fresh[long]:
+                if len(word) > _SHORT_WORD:
+                    self._words.pop(word, None)
+        return coded
 
     def decode(self, ids: bytes) -> str:
         return b"".join(map(self.pieces.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode(errors="replace")
@@ -152,11 +214,11 @@ def _read(path: str) -> str:
         return f.read()
 
 
-def _mapped(df: DataFrame, column: str, name: str, kind: str, convert) -> DataFrame:
-    """Add ``name``: ``convert`` applied to every value of ``column``, a few megabytes at a time."""
+def _mapped(df: DataFrame, column: str, name: str, kind: str, convert: Callable[[list], list]) -> DataFrame:
+    """Replace ``column`` with ``name``: what ``convert`` makes of its values, a few megabytes at a time."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "value"):
-            made = [convert(v) for v in batch.column("value").to_pylist()]
+            made = convert(batch.column("value").to_pylist())
             yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(made, pa.binary() if kind == "binary" else pa.string())], ["row", "made"])
 
     rows = df.select(F.struct(*[c for c in df.columns if c not in (column, name)]).alias("row"), F.col(column).alias("value"))
@@ -170,13 +232,13 @@ def encode_texts(docs: DataFrame, vocabulary: str, text_column: str = "text") ->
     strings of its special tokens become those tokens.  A null text has no ids.
     """
     content = _read(vocabulary)
-    return _mapped(docs, text_column, "ids", "binary", lambda text: _model(content).encode(text or ""))
+    return _mapped(docs, text_column, "ids", "binary", lambda texts: _model(content).encode([text or "" for text in texts]))
 
 
 def decode_ids(encoded: DataFrame, vocabulary: str, ids_column: str = "ids") -> DataFrame:
     """Replace the column of ids with ``text``.  Bytes that are no UTF-8 become replacement characters."""
     content = _read(vocabulary)
-    return _mapped(encoded, ids_column, "text", "string", lambda ids: _model(content).decode(ids or b""))
+    return _mapped(encoded, ids_column, "text", "string", lambda rows: [_model(content).decode(ids or b"") for ids in rows])
 
 
 def run_byte_pairs(spark: SparkSession, root: str) -> DataFrame:
