@@ -12,13 +12,13 @@ import json
 import os
 import re
 import struct
+import unicodedata
 from array import array
 from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import pre_tokenizers
@@ -26,15 +26,19 @@ from tokenizers import pre_tokenizers
 from wattwise.llm.buffers import text_slices
 from wattwise.llm.frames import read_table
 
-_WORDS = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
-#: Unicode versions disagree on which of the later characters are letters.
-_LATER = re.compile("[^\0-ԯ‐-‧]")
+def _early(kind: str) -> str:
+    """Characters of a kind (L: letters, N: numbers) on which all versions of Unicode agree."""
+    return "".join(chr(c) for c in (*range(0x530), *range(0x2010, 0x2028)) if unicodedata.category(chr(c))[0] == kind)
+
+
+_LETTERS, _NUMBERS, _SPACES = _early("L"), _early("N"), "\t-\r \x85\xa0"
+_WORDS = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d| ?[{_LETTERS}]+| ?[{_NUMBERS}]+| ?[^{_SPACES}{_LETTERS}{_NUMBERS}]+|[{_SPACES}]+(?![^{_SPACES}])|[{_SPACES}]+")
+_LATER = re.compile("[^\0-\u052f\u2010-\u2027]")  # texts with other characters are split by the tokenizer's own rules
 _SPLIT = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=True)
 
-#: A space before something else always begins a word, so texts may be cut there.
-_STRETCHES = re.compile(r"(?= \S)")
-_MOST_KEPT = 800_000  # words and stretches whose ids are remembered
+_MOST_KEPT = 800_000  # words whose ids are remembered
 _SHORT_WORD = 128  # bytes; shorter words are merged many at a time
+_TREE_NUMBERS = 1 << 16
 _LONG_WORD = 4096  # bytes; numbers of longer words are kept in compact arrays
 _NONE = 2**63 - 1
 
@@ -68,7 +72,6 @@ class BytePairs:
         self._pair_ranks = np.array([self._ranks[pair] for pair in self._pairs.tolist()], np.int64)
         self._made_ids = np.array(self._made, np.int64)
         self._words: dict[str, bytes] = {}
-        self._stretches: dict[str, bytes] = {}
 
     def _merge(self, word: str) -> bytes:
         """The ids of one word of any length."""
@@ -165,34 +168,28 @@ class BytePairs:
             else:
                 coded = [word.encode() for word in alike]
                 width = 1 << (max(map(len, coded)) - 1).bit_length()
-                self._words.update(zip(alike, self._merge_many(coded, width), strict=True))
-
-    def _cut(self, text: str) -> list[str]:
-        """The special tokens in a text, and stretches of whole words between them."""
-        if not self._marks or not self._marks.search(text):
-            return _STRETCHES.split(text)
-        return [s for part in self._marks.split(text) for s in ([part] if part in self.special else _STRETCHES.split(part))]
+                rows = _TREE_NUMBERS // width  # few enough for their trees to stay in the processor's cache
+                for i in range(0, len(alike), rows):
+                    self._words.update(zip(alike[i : i + rows], self._merge_many(coded[i : i + rows], width), strict=True))
 
-    def _split(self, stretch: str) -> list[str]:
-        if stretch in self.special:
-            return [stretch]
-        return [stretch[a:b] for _, (a, b) in _SPLIT.pre_tokenize_str(stretch)] if _LATER.search(stretch) else _WORDS.findall(stretch)
+    def _split(self, text: str) -> list[str]:
+        """Special tokens, and the words between them."""
+        if self._marks and self._marks.search(text):
+            return [w for part in self._marks.split(text) for w in ([part] if part in self.special else self._split(part))]
+        return [text[a:b] for _, (a, b) in _SPLIT.pre_tokenize_str(text)] if _LATER.search(text) else _WORDS.findall(text)
 
     def encode(self, texts: Sequence[str]) -> list[bytes]:
         """The ids of every text, as little-endian unsigned 32-bit integers in a row."""
-        if len(self._words) + len(self._stretches) > _MOST_KEPT:
-            self._words.clear(), self._stretches.clear()
+        if len(self._words) > _MOST_KEPT:
+            self._words.clear()
         self._words.update((mark, i.to_bytes(4, "little")) for mark, i in self.special.items())
-        cut = [self._cut(text) for text in texts]
-        fresh = {s: self._split(s) for s in set().union(*cut) if s not in self._stretches}
-        self._learn({w for words in fresh.values() for w in words if w not in self._words})
-        self._stretches.update((s, b"".join(map(self._words.__getitem__, words))) for s, words in fresh.items())
-        coded = [b"".join(map(self._stretches.__getitem__, stretches)) for stretches in cut]
-        for long in [s for s in fresh if len(s) > _SHORT_WORD]:
-            del self._stretches[long]
-            for word in fresh[long]:
-                if len(word) > _SHORT_WORD:
-                    self._words.pop(word, None)
+        split = [self._split(text) for text in texts]
+        fresh = {word for word in set().union(*split) if word not in self._words}
+        self._learn(fresh)
+        coded = [b"".join(map(self._words.__getitem__, words)) for words in split]
+        for word in fresh:
+            if len(word) > _SHORT_WORD:
+                del self._words[word]
         return coded
 
     def decode(self, ids: bytes) -> str:
