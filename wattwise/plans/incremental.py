@@ -2,9 +2,9 @@
 
 The fact is keyed by (customer, billing month).  A load returns the next
 snapshot: staged rows replace fact rows of the same key only when strictly
-newer, new keys are added, other rows are kept.  The snapshot is written
-partitioned by month and published after the write; replaying the same
-staging gives the same snapshot.
+newer, new keys are added, other rows are kept.  Only the months that are
+staged are read, written anew and published; replaying the same staging gives
+the same fact.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattwise.operators.scd import upsert
-from wattwise.sources.sinks import publish_snapshot
+from wattwise.sources.partitions import publish_partitions, read_partitions
 
 KEYS = ("customer_id", "billing_month")
 FACT_COLUMNS = ("customer_id", "billing_month", "usage_kwh", "cost", "last_updated_at")
@@ -34,6 +34,10 @@ def next_fact(fact: DataFrame, staged: DataFrame, literal: bool = False) -> Data
     return upsert(fact.select(*FACT_COLUMNS), staged.select(*FACT_COLUMNS), KEYS, "last_updated_at", literal)
 
 
-def load_fact(fact: DataFrame, staged: DataFrame, table_root: str) -> DataFrame:
-    """Write and publish the next fact snapshot, partitioned by billing month."""
-    return publish_snapshot(next_fact(fact, staged), table_root, partition_by=["billing_month"]).select(*FACT_COLUMNS)
+def load_fact(staged: DataFrame, table_root: str) -> DataFrame:
+    """Merge staged rows into the published fact.  Returns the whole fact."""
+    spark = staged.sparkSession
+    months = [r[0] for r in staged.select("billing_month").distinct().collect()]  # one row a month
+    fact = read_partitions(spark, table_root, months)
+    publish_partitions(staged.select(*FACT_COLUMNS) if fact is None else next_fact(fact, staged), table_root, "billing_month")
+    return read_partitions(spark, table_root)

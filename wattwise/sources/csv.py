@@ -127,8 +127,17 @@ def read_messy_csv(spark: SparkSession, path: str | Sequence[str], schema: Struc
     trimming) are dropped; the rest is cast with ``try_cast`` so a field that
     does not parse becomes NULL.
     """
-    text_schema = StructType([StructField(f.name, StringType()) for f in schema.fields])
-    raw = _reader(spark, sep, header=False).schema(text_schema).csv(path)
+    return typed_rows(_reader(spark, sep, header=False).schema(text_schema(schema)).csv(path), schema)
+
+
+def text_schema(schema: StructType) -> StructType:
+    """The same columns as text, to read lines that do not all fit ``schema``."""
+    return StructType([StructField(f.name, StringType()) for f in schema.fields])
+
+
+def typed_rows(raw: DataFrame, schema: StructType) -> DataFrame:
+    """The rows of CSV lines read as text: without empty rows and repeated
+    headers, and cast to ``schema``.  Also works on a stream of lines."""
     names = [f.name for f in schema.fields]
     all_blank = F.lit(True)
     is_header = F.lit(True)
