@@ -78,16 +78,33 @@ def test_customers_without_a_plan_are_targets(spark, root):
     assert lost.count() > 0 and lost.join(actions, "customer_id", "left_anti").count() == 0
 
 
-def _hash_exchanges(df) -> int:
-    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
-
-
-def test_shared_exchanges_stay_shared(spark, root):
+def test_sums_are_made_before_a_customers_bills_meet(spark, root):
+    """Bills are dealt by their own id, and only sums by customer and month (or day)."""
     bills = spark.read.parquet(f"{root}/bills.parquet")
     customers = spark.read.parquet(f"{root}/energy_customers.parquet")
-    assert _hash_exchanges(billing.customer_monthly(billing.clean_billing(bills, customers))) == 1
-    assert _hash_exchanges(timeseries.monthly_balance(bills)) == 2
-    assert _hash_exchanges(timeseries.customer_month_over_month(bills)) == 2
+    for df, exchanges in ((billing.customer_monthly(billing.clean_billing(bills, customers)), 2),
+                          (timeseries.monthly_balance(bills), 4), (timeseries.customer_month_over_month(bills), 3)):
+        lines = [line for line in df._jdf.queryExecution().executedPlan().toString().split("\n") if "Broadcast" not in line]
+        dealt = [i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line]
+        assert len(dealt) == exchanges and "hashpartitioning(bill_id" in lines[dealt[-1]]
+        for i in dealt[:-1]:
+            below = next(line for line in lines[i + 1 :] if "Project" not in line and "Sort " not in line)
+            assert "partial_" in below or "Window" in below or "HashAggregate" in below
+
+
+def test_a_customers_month_is_spread_over_tasks(spark):
+    from pyspark.sql import functions as F
+    bills = spark.range(3000).selectExpr("id AS bill_id", "id DIV 3000 AS customer_id", "date_add(DATE'2024-01-01', cast(id % 31 AS int)) AS bill_date", "cast(id DIV 3000 + 1 AS decimal(10,2)) AS amount")
+    large = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}  # as if the table were
+    kept = {name: spark.conf.get(name) for name in large}
+    for name, value in large.items():
+        spark.conf.set(name, value)
+    try:
+        out = timeseries.running_balance(bills).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for name, value in kept.items():
+            spark.conf.set(name, value)
+    assert len({r.task for r in out}) >= 4 and sorted(r.closing_balance for r in out) == list(range(1, 3001))
 
 
 @pytest.mark.parametrize("job", [sales.run_top_products_by_sales, sales.run_top_products_by_named_aggregate,

@@ -58,14 +58,12 @@ def clean_billing(bills: DataFrame, customers: DataFrame) -> DataFrame:
 def customer_monthly(clean: DataFrame) -> DataFrame:
     """Per customer and calendar month: total spent, distinct bills, usage, last bill date.
 
-    The cleansed rows are hash-partitioned once on (customer, month); the
-    de-duplication of repeated rows and the monthly sums then both run inside
-    those partitions with no further exchange.  The month in the key spreads
-    even the largest customer over as many partitions as it has months.
+    The cleansed rows are hash-partitioned once, on the bill.  Repeated rows
+    are dropped and first sums made there, so only one row per task, customer
+    and month moves on, however many bills a customer has.
     """
-    keyed = clean.withColumn("month", F.trunc("bill_date", "month")).repartition("customer_id", "month")
     return (
-        keyed.distinct()
+        clean.withColumn("month", F.trunc("bill_date", "month")).repartition("bill_id").distinct()
         .groupBy("customer_id", "month")
         .agg(
             F.sum("amount").alias("total_spent"),

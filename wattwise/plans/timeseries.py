@@ -72,10 +72,10 @@ def revenue_month_over_month(bills: DataFrame) -> DataFrame:
 
 
 def customer_month_over_month(bills: DataFrame) -> DataFrame:
-    # one exchange on (customer, month) serves the de-duplication and the monthly sums
+    # repeated rows meet on their bill; sums are made there before customers' rows meet
     m = (
         bills.where(F.col("bill_date").isNotNull()).select("bill_id", "bill_date", "customer_id", "amount")
-        .withColumn("month_start", period_start("bill_date")).repartition("customer_id", "month_start").distinct()
+        .withColumn("month_start", period_start("bill_date")).repartition("bill_id").distinct()
         .groupBy("customer_id", "month_start").agg(F.sum("amount").cast("decimal(20,2)").alias("spend"))
     )
     out = period_growth(m, "month_start", "spend", by=("customer_id",), prev_name="prev_spend")
@@ -208,14 +208,14 @@ def billing_accuracy(bills: DataFrame, payments: DataFrame, grace: int = 30) ->
     )
 
 
-def _months_before(monthly: DataFrame, key: str, value: str) -> DataFrame:
-    """Adds ``before``: the customer's total over earlier months, and
-    ``first_month``.  One row per customer and month, so the per-customer
-    window is small even for the largest customer."""
-    w = Window.partitionBy(key).orderBy("month")
-    return monthly.withColumn(
+def _earlier(totals: DataFrame, key: str, period: str, value: str) -> DataFrame:
+    """Adds ``before``: the customer's total over earlier periods, and
+    ``first_period``.  One row per customer and period (a day or a month), so
+    the per-customer window is small even for the largest customer."""
+    w = Window.partitionBy(key).orderBy(period)
+    return totals.withColumn(
         "before", F.coalesce(F.sum(value).over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    ).withColumn("first_month", F.min("month").over(Window.partitionBy(key)))
+    ).withColumn("first_period", F.min(period).over(Window.partitionBy(key)))
 
 
 def running_balance(bills: DataFrame, key: str = "customer_id", date: str = "bill_date",
@@ -223,22 +223,22 @@ def running_balance(bills: DataFrame, key: str = "customer_id", date: str = "bil
     """Per bill: closing balance is the running total of amounts (NULL as 0)
     in (date, tiebreak) order; opening is the previous bill's closing, NULL at
     the first bill; change treats a NULL opening as 0."""
-    # one exchange on (customer, month) serves the de-duplication, the monthly
-    # sums and the per-month running window; only the small monthly frame moves again
+    # one exchange on (customer, day) serves the de-duplication, the daily sums
+    # and the running window within a day; only the daily sums move again
     b = (
         bills.where(F.col(date).isNotNull()).select(tiebreak, date, key, amount)
-        .withColumn("month", F.trunc(date, "month")).repartition(key, "month").distinct()
+        .repartition(key, date).distinct()
         .withColumn("_a", F.coalesce(F.col(amount), F.lit(0)).cast("decimal(20,2)"))
     )
-    monthly = _months_before(b.groupBy(key, "month").agg(F.sum("_a").alias("_mt")), key, "_mt")
-    w = Window.partitionBy(key, "month").orderBy(date, tiebreak)
+    daily = _earlier(b.groupBy(key, date).agg(F.sum("_a").alias("_total")), key, date, "_total")
+    w = Window.partitionBy(key, date).orderBy(tiebreak)
     rows = (
-        b.join(monthly.select(key, "month", "before", "first_month"), [key, "month"])
+        b.join(daily.select(key, date, "before", "first_period"), [key, date])
         .withColumn("_run", F.sum("_a").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
         .withColumn("_rn", F.row_number().over(w))
     )
     closing = (F.col("before") + F.col("_run")).cast("decimal(30,2)")
-    first = (F.col("month") == F.col("first_month")) & (F.col("_rn") == 1)
+    first = (F.col(date) == F.col("first_period")) & (F.col("_rn") == 1)
     opening = F.when(~first, closing - F.col("_a")).cast("decimal(30,2)")
     return rows.select(
         key, tiebreak, date, F.col(amount).cast("decimal(10,2)").alias(amount),
@@ -252,18 +252,17 @@ def monthly_balance(bills: DataFrame, key: str = "customer_id", date: str = "bil
     """Per customer and month: the running balance on the month's first and
     last bill days (the opening includes the first day's bills) and their
     difference.  Built from daily and monthly sums; no row-level window."""
-    # one exchange on (customer, month) serves the de-duplication, the daily
-    # and the monthly sums (the month is a function of the day)
+    # repeated rows meet on their bill; sums are made there before customers' rows meet
     daily = (
         bills.where(F.col(date).isNotNull()).select("bill_id", date, key, amount)
-        .withColumn("month", F.trunc(date, "month")).repartition(key, "month").distinct()
+        .withColumn("month", F.trunc(date, "month")).repartition("bill_id").distinct()
         .groupBy(key, "month", date)
         .agg(F.coalesce(F.sum(amount), F.lit(0)).cast("decimal(20,2)").alias("_d"))
     )
     monthly = daily.groupBy(key, "month").agg(
         F.sum("_d").alias("_mt"), F.min_by("_d", date).alias("_first")
     )
-    monthly = _months_before(monthly, key, "_mt")
+    monthly = _earlier(monthly, key, "month", "_mt")
     opening = (F.col("before") + F.col("_first")).cast("decimal(30,2)")
     closing = (F.col("before") + F.col("_mt")).cast("decimal(30,2)")
     return monthly.select(
