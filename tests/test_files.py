@@ -1,6 +1,7 @@
 """Jobs that move files: cleaned staging folders and archived landing files."""
 
 from wattwise.sources.csv import clean_messy_csv, schema_of
+from wattwise.sources.files import table_inventory
 from wattwise.streaming.file_ingest import archive_loaded, ingest_files
 
 SCHEMA = schema_of("bill_id BIGINT, energy_type STRING")
@@ -34,3 +35,13 @@ def test_no_loaded_file_stays_in_the_landing_folder(spark, tmp_path):
         assert {f.name for f in landing.iterdir() if not f.name.startswith(".")} == {"notes.txt", f"late {wave}.csv"}
     assert len(list(archive.rglob("*.csv"))) == 5  # both waves, and the first late file, which the second run loaded
     assert spark.read.parquet(str(out)).count() == 5
+
+
+def test_inventory_of_tables_in_many_files(spark, tmp_path):
+    spark.range(100).repartition(4).write.parquet(str(tmp_path / "bills.parquet"))
+    spark.range(9).selectExpr("id", "id % 2 AS part").write.partitionBy("part").parquet(str(tmp_path / "products.parquet"))
+    spark.range(0).write.parquet(str(tmp_path / "staff.parquet"))
+    sizes = {name: [f.stat().st_size for f in (tmp_path / f"{name}.parquet").rglob("*.parquet") if not f.name.startswith(".")] for name in ("bills", "products", "staff")}
+    found = table_inventory(spark, str(tmp_path), list(sizes)).collect()
+    rows = {"bills": 100, "products": 9, "staff": 0}
+    assert [tuple(r) for r in found] == sorted(((n, rows[n], len(s), sum(s)) for n, s in sizes.items()), key=lambda r: -r[3])

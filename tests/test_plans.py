@@ -123,3 +123,25 @@ def test_lines_are_summed_before_they_meet_products(spark, root, job):
 
 def test_customer_spend_reads_orders_only(spark, root):
     assert "Join" not in plan_text(sales.run_customer_spend_summary(spark, root))
+
+
+def test_orders_are_read_twice_for_their_business_days(spark, root):
+    df = calendars.run_order_business_days(spark, root)
+    df.collect()
+    text = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    read = {line.split("[", 1)[1].split("]")[0] for line in text.split("\n") if "FileScan" in line}
+    assert 1 <= len(read) <= 2 and "Join" not in text
+
+
+def test_each_retention_programme_selects_its_customers(spark):
+    """Made-up profiles: one customer for each programme, one for all, and one for none."""
+    day, money = "date_sub(DATE'2025-01-01', gone)", "cast({} AS decimal(10,2))"
+    rows = [("discount", 1, 100, 100, 40, 10, 10, "Calm"), ("tariff", 1, 100, 50, 50, 10, 10, "Lossy"), ("feedback", 1, 200, 200, 200, 10, 10, "Calm"),
+            ("autopay", 1, 100, 50, 50, 10, 7, "Calm"), ("all", 1, 200, 900, 400, 10, 7, "Lossy"), ("none", 1, 100, 50, 50, 10, 10, "Calm"), ("active", 0, 10, 900, 1, 10, 1, "Lossy")]
+    rows += [(f"stays{i}", 0, 1, 1, 1, 10, 10, "Calm") for i in range(30)]
+    df = spark.createDataFrame(rows, "customer_name string, churned int, gone int, bill int, pay int, bill_days long, pay_days long, tariff_plan string")
+    profile = df.selectExpr("hash(customer_name) AS customer_id", "*", "10L AS n_bills", "10L AS n_pay", f"{money.format('bill')} AS mean_bill", f"{money.format('pay')} AS mean_pay",
+                            f"{money.format('pay')} AS mean_paid", f"{money.format('pay * 10')} AS sum_paid", f"{day} AS last_bill_date")
+    got = {(r.customer_name, r.strategy) for r in retention.retention_actions(profile).collect()}
+    names = {"discount": "Discount Campaign", "tariff": "Tariff Optimization", "feedback": "Feedback Loop", "autopay": "Auto Payment Offers"}
+    assert got == set(names.items()) | {("all", strategy) for strategy in names.values()}

@@ -2,10 +2,9 @@
 
 A per-row count of calendar days between two dates is a range join.  Instead
 the calendar carries ``cum``, the number of business days up to and
-including each date; the count for [start, end] is then
-``cum(end) - cum(start) + is_business(start)``, two equi-joins on a date.
-The calendar has one row per day of its span, a size bounded by the span
-and not by the data, so it is broadcast.
+including each date.  These counts travel as one array, looked up by day
+number, so rows are not joined at all.  Its size is bounded by the calendar's
+span and not by the data.
 """
 
 from __future__ import annotations
@@ -53,21 +52,11 @@ def cumulative_calendar(cal: DataFrame) -> DataFrame:
 def with_business_days(df: DataFrame, start: str, end: str, cal: DataFrame, name: str = "business_days") -> DataFrame:
     """Business days from ``start`` to ``end``, both included, counting only
     days inside the calendar; 0 when the end is NULL or before the start."""
-    cc = cumulative_calendar(cal)
-    lo_col, hi_col = "_ww_lo", "_ww_hi"
-    # the calendar's first and last day, as scalar subqueries (no join)
-    first = cc.agg(F.min("date_value")).scalar()
-    last = cc.agg(F.max("date_value")).scalar()
-    # greatest/least skip NULLs, so a missing date is kept missing explicitly
-    x = df.withColumn(lo_col, F.when(F.col(start).isNotNull(), F.greatest(F.col(start), first))).withColumn(
-        hi_col, F.when(F.col(end).isNotNull(), F.least(F.col(end), last))
-    )
-    c_lo = F.broadcast(cc.select(F.col("date_value").alias(lo_col), F.col("cum").alias("_c_lo"),
-                                 F.col("is_business").alias("_b_lo")))
-    c_hi = F.broadcast(cc.select(F.col("date_value").alias(hi_col), F.col("cum").alias("_c_hi")))
-    x = x.join(c_lo, lo_col, "left").join(c_hi, hi_col, "left")
-    count = F.when(
-        F.col(lo_col).isNotNull() & F.col(hi_col).isNotNull() & (F.col(hi_col) >= F.col(lo_col)),
-        F.col("_c_hi") - F.col("_c_lo") + F.col("_b_lo"),
-    ).otherwise(F.lit(0))
-    return x.withColumn(name, F.coalesce(count, F.lit(0)).cast("int")).drop(lo_col, hi_col, "_c_lo", "_b_lo", "_c_hi")
+    by_day = F.array_sort(F.collect_list(F.struct("date_value", "cum")))
+    whole = cumulative_calendar(cal).agg(F.min("date_value").alias("first"), F.transform(by_day, lambda d: d["cum"]).alias("cum"))
+    days = whole.select(F.struct("first", "cum")).scalar()  # worked out once, however often it is named
+    low = F.greatest(F.datediff(start, days["first"]), F.lit(0))
+    high = F.least(F.datediff(end, days["first"]), F.size(days["cum"]) - 1)
+    before = F.coalesce(F.get(days["cum"], low - 1), F.lit(0))
+    given = F.col(start).isNotNull() & F.col(end).isNotNull() & (high >= low)
+    return df.withColumn(name, F.coalesce(F.when(given, F.get(days["cum"], high) - before), F.lit(0)).cast("int"))

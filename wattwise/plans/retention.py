@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattwise.functions import dec_ratio, double_ratio, pct, round_money
@@ -113,12 +113,21 @@ def recoverable(profile: DataFrame, as_of: dt.date = AS_OF, days: tuple[int, int
     )
 
 
+def _pays_less(gap: int = 50) -> Column:
+    return (F.col("n_bills") > 0) & (F.col("n_pay") > 0) & ((F.col("mean_bill") - F.col("mean_paid")) > gap)
+
+
+def _long_gone(as_of: dt.date = AS_OF, days: int = 120, paid: int = 1000, literal: bool = False) -> Column:
+    total = F.col("sum_paid") * F.col("n_bills") if literal else F.col("sum_paid")
+    return (F.datediff(F.lit(as_of), F.col("last_bill_date")) > days) & (total > paid)
+
+
+def _pays_seldom(ratio: float = 0.8) -> Column:
+    return (F.col("bill_days") > 0) & (double_ratio("pay_days", "bill_days") < ratio)
+
+
 def discount_targets(profile: DataFrame, gap: int = 50) -> DataFrame:
-    sel = profile.where(
-        (F.col("churned") == 1) & (F.col("n_bills") > 0) & (F.col("n_pay") > 0)
-        & ((F.col("mean_bill") - F.col("mean_paid")) > gap)
-    )
-    return sel.select(
+    return profile.where((F.col("churned") == 1) & _pays_less(gap)).select(
         "customer_id", "customer_name",
         round_money("mean_bill").alias("avg_bill"),
         round_money("mean_paid").alias("avg_payment"),
@@ -139,18 +148,13 @@ def tariff_actions(flags: DataFrame, threshold: float = 20, top: int | None = No
 
 def feedback_targets(profile: DataFrame, as_of: dt.date = AS_OF, days: int = 120, paid: int = 1000,
                      literal: bool = False) -> DataFrame:
-    total = F.col("sum_paid") * F.col("n_bills") if literal else F.col("sum_paid")
-    sel = profile.where(
-        (F.col("churned") == 1) & (F.datediff(F.lit(as_of), F.col("last_bill_date")) > days) & (total > paid)
-    )
-    return sel.select("customer_id", "last_bill_date", F.col("sum_paid").cast("decimal(30,2)").alias("total_paid"))
+    return profile.where((F.col("churned") == 1) & _long_gone(as_of, days, paid, literal)).select("customer_id", "last_bill_date", F.col("sum_paid").cast("decimal(30,2)").alias("total_paid"))
 
 
 def autopay_targets(profile: DataFrame, ratio: float = 0.8) -> DataFrame:
-    r = double_ratio("pay_days", "bill_days")
-    sel = profile.where((F.col("churned") == 1) & (F.col("bill_days") > 0)).withColumn("payment_ratio", r)
-    return sel.where(F.col("payment_ratio") < ratio).select(
-        "customer_id", F.col("bill_days").cast("bigint"), F.col("pay_days").cast("bigint"), "payment_ratio"
+    return profile.where((F.col("churned") == 1) & _pays_seldom(ratio)).select(
+        "customer_id", F.col("bill_days").cast("bigint"), F.col("pay_days").cast("bigint"),
+        double_ratio("pay_days", "bill_days").alias("payment_ratio"),
     )
 
 
@@ -165,31 +169,16 @@ def payment_ratio(profile: DataFrame, by: tuple[str, ...] = ("region", "tariff_p
 
 
 def retention_actions(profile: DataFrame, as_of: dt.date = AS_OF, threshold: float = 20) -> DataFrame:
-    """One list of churned customers to contact: the union (repeats kept
-    across strategies) of the four programmes, with the strategy and action."""
-    names = profile.select("customer_id", "customer_name")
-
-    def tag(df: DataFrame, strategy: str) -> DataFrame:
-        return df.select(
-            "customer_id", "customer_name",
-            F.lit(strategy).alias("strategy"), F.lit(STRATEGY_ACTIONS[strategy]).alias("action"),
-        )
-
-    switch_plans = tariff_actions(flags_from_profile(profile), threshold).where(F.col("recommendation") == "Recommend Plan Switch")
-    switch_plans = switch_plans.select(F.col("tariff_plan").alias("switch_plan"))
+    """One list of churned customers to contact, with a row for each of the
+    four programmes that selects them.  All four are decided in one pass over
+    the profile."""
+    plans = tariff_actions(flags_from_profile(profile), threshold).select(
+        F.col("tariff_plan").alias("plan"), (F.col("recommendation") == "Recommend Plan Switch").alias("switch"))
     # customers without a plan form a plan group of their own
-    tariff = profile.where(F.col("churned") == 1).join(
-        switch_plans, F.col("tariff_plan").eqNullSafe(F.col("switch_plan")), "left_semi")
-    parts = [
-        tag(discount_targets(profile), "Discount Campaign"),
-        tag(tariff, "Tariff Optimization"),
-        tag(feedback_targets(profile, as_of).join(names, "customer_id"), "Feedback Loop"),
-        tag(autopay_targets(profile).join(names, "customer_id"), "Auto Payment Offers"),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    lost = profile.where(F.col("churned") == 1).join(plans, F.col("tariff_plan").eqNullSafe(F.col("plan")), "left")
+    chosen = {"Discount Campaign": _pays_less(), "Tariff Optimization": F.col("switch"), "Feedback Loop": _long_gone(as_of), "Auto Payment Offers": _pays_seldom()}
+    rows = F.array(*[F.when(who, F.struct(F.lit(name).alias("strategy"), F.lit(STRATEGY_ACTIONS[name]).alias("action"))) for name, who in chosen.items()])
+    return lost.select("customer_id", "customer_name", F.inline(F.array_compact(rows)))
 
 
 def strategy_summary(actions: DataFrame) -> DataFrame:

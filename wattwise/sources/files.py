@@ -1,9 +1,8 @@
 """File-level views of datasets: a size inventory for migration planning and
 the arrival status of expected landing files.
 
-File listings come from the Hadoop file system API (metadata only, bounded by
-the number of files); row counts come from distributed scans that group by
-the hidden ``_metadata`` file columns.
+Files are read as a table of names and sizes, without their content; row counts
+come from scans that group by the hidden ``_metadata`` file columns.
 """
 
 from __future__ import annotations
@@ -17,77 +16,42 @@ from wattwise.sources.sinks import hadoop_fs
 from wattwise.sources.tables import table_path
 
 
-def list_files(spark: SparkSession, folder: str, recursive: bool = True) -> list[tuple[str, str, int]]:
-    """(name, full path, size in bytes) of the data files under ``folder``;
-    hidden and marker files (``_SUCCESS``, ``.crc``) are skipped."""
-    fs, root = hadoop_fs(spark, folder)
-    if not fs.exists(root):
-        return []
-    out = []
-    it = fs.listFiles(root, recursive)
-    while it.hasNext():
-        st = it.next()
-        name = st.getPath().getName()
-        if name.startswith("_") or name.startswith("."):
-            continue
-        out.append((name, st.getPath().toString(), int(st.getLen())))
-    return out
+def files_in(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """(path, size_bytes) of the data files in folders, at any depth; marker files
+    (``_SUCCESS``, ``.crc``) and files of zero bytes are skipped."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+    return files.select("path", F.col("length").alias("size_bytes"))
 
 
 def table_inventory(spark: SparkSession, root: str, names: Sequence[str]) -> DataFrame:
     """Rows, data files and stored bytes per table, largest first.
 
-    Rows are counted per file from the parquet footers' row groups by a
-    distributed ``count`` grouped on ``_metadata.file_path``; sizes come from
-    the file listing.  Files without rows still count as files.
+    One scan without columns counts the rows of all tables, from the files'
+    footers.  Files without rows still count as files.
     """
-    listing = []
-    counts = None
-    for name in names:
-        path = table_path(root, name)
-        for _, full, size in list_files(spark, path):
-            listing.append((name, full, size))
-        per_file = spark.read.parquet(path).select(F.col("_metadata.file_path").alias("file_path")).groupBy(
-            "file_path"
-        ).agg(F.count(F.lit(1)).alias("rows")).withColumn("table_name", F.lit(name))
-        counts = per_file if counts is None else counts.unionByName(per_file)
-    files = spark.createDataFrame(listing, "table_name string, file_path string, size_bytes bigint")
-    rows = counts.groupBy("table_name").agg(F.sum("rows").alias("row_count"))
-    sizes = files.groupBy("table_name").agg(
-        F.count(F.lit(1)).alias("files"), F.sum("size_bytes").alias("size_bytes")
-    )
-    return (
-        sizes.join(rows, "table_name", "left")
-        .select(
-            "table_name", F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count"),
-            F.col("files").cast("bigint"), F.col("size_bytes").cast("bigint"),
-        )
-        .orderBy(F.col("size_bytes").desc())
-    )
+    paths = [table_path(root, name) for name in names]
+    table = lambda path: F.regexp_extract(path, rf"/({'|'.join(names)})\.parquet(?:/|$)", 1).alias("table_name")
+    rows = spark.read.schema("nothing int").option("recursiveFileLookup", True).parquet(*paths).groupBy(table("_metadata.file_path")).agg(F.count("*").alias("row_count"))
+    sizes = files_in(spark, paths).groupBy(table("path")).agg(F.count("*").alias("files"), F.sum("size_bytes").alias("size_bytes"))
+    return sizes.join(rows, "table_name", "left").select(
+        "table_name", F.coalesce("row_count", F.lit(0)).alias("row_count"), "files", "size_bytes").orderBy(F.col("size_bytes").desc())
 
 
 def feed_status(spark: SparkSession, expected: DataFrame, folder: str, header: bool = True) -> DataFrame:
     """Per expected file name: MISSING when absent, EMPTY when it has no data
     rows (zero bytes or a header only), otherwise OK with its row count.
 
-    Zero-byte files are invisible to the file readers, so presence and size
-    come from the listing; data rows are counted by one distributed read of
-    the present files grouped by ``_metadata.file_name``.
+    Presence comes from a listing of the landing folder, since Spark's readers
+    pass over files of zero bytes; data rows are counted by one read of the folder.
     """
-    present = [(name, full, size) for name, full, size in list_files(spark, folder, recursive=False)]
-    listing = spark.createDataFrame(present, "file_name string, file_path string, size_bytes bigint")
-    readable = [full for _, full, size in present if size > 0]
-    if readable:
-        data = (
-            spark.read.option("header", header).csv(readable)
-            .select(F.col("_metadata.file_name").alias("file_name"))
-            .groupBy("file_name").agg(F.count(F.lit(1)).alias("rows"))
-        )
-    else:
-        data = spark.createDataFrame([], "file_name string, rows bigint")
+    fs, path = hadoop_fs(spark, folder)
+    names = [(s.getPath().getName(), True) for s in fs.listStatus(path) if s.isFile()]
+    listing = spark.createDataFrame(names, "file_name string, present boolean")
+    data = spark.read.schema("first_field string").option("header", header).csv(folder).groupBy(
+        F.col("_metadata.file_name").alias("file_name")).agg(F.count(F.lit(1)).alias("rows"))
     j = expected.select("file_name").join(listing, "file_name", "left").join(data, "file_name", "left")
     status = (
-        F.when(F.col("file_path").isNull(), F.lit("MISSING"))
+        F.when(F.col("present").isNull(), F.lit("MISSING"))
         .when(F.coalesce(F.col("rows"), F.lit(0)) == 0, F.lit("EMPTY"))
         .otherwise(F.lit("OK"))
     )
