@@ -168,3 +168,17 @@ def test_days_at_once_equal_one_load_a_day(spark, tmp_path):
         got = dimensions.catch_up(_dim(spark), updates, str(tmp_path / "dim"), dt.date(2024, 3, until))
     assert _versions(got) == _versions(want)
     assert got.select("customer_key").distinct().count() == got.count()
+
+
+def test_closed_versions_are_written_once(spark, tmp_path):
+    from wattwise.sources.partitions import read_partitions
+    root, day = str(tmp_path / "dim"), lambda d: dt.datetime(2024, 3, d)
+    closed = lambda: {f for n in range(1, 9) for f in read_partitions(spark, root, [n]).inputFiles()}
+    before = set()
+    for d in (1, 2, 3):
+        updates = spark.createDataFrame([(10, "Ann", "a@x", "Fix", f"street {d}", day(d))], UPD_SCHEMA)
+        dim = dimensions.catch_up(_dim(spark), updates, root, dt.date(2024, 3, 5))  # always the same last day
+        assert before < closed()
+        before = closed()
+    ann = [(r.start_date.day, r.current_flag) for r in dim.where("customer_id = 10 AND start_date >= '2024-03-01'").orderBy("start_date").collect()]
+    assert ann == [(1, "N"), (2, "N"), (3, "Y")]

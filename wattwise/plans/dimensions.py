@@ -23,7 +23,8 @@ from wattwise.operators.scd import (
     scd2,
 )
 from wattwise.session import fresh_dir
-from wattwise.sources.sinks import materialize, publish_snapshot, read_snapshot
+from wattwise.sources.partitions import publish_partitions, read_partitions
+from wattwise.sources.sinks import materialize, publish_snapshot
 from wattwise.sources.tables import read_table
 
 AS_OF = dt.date(2025, 1, 1)
@@ -45,17 +46,21 @@ def load_scd2(dim: DataFrame, updates: DataFrame, as_of: dt.date = AS_OF) -> Dat
                 carry=["email", "plan_type"])
 
 
-def load_scd2_days(dim: DataFrame, updates: DataFrame) -> DataFrame:
+def load_scd2_days(dim: DataFrame, updates: DataFrame, whole: DataFrame | None = None) -> DataFrame:
     """The versioned dimension after one ``load_scd2`` for each day of the staged
     changes, worked out in one pass.
 
     A version always has the values of the customer's last day before it, so a
     day opens one exactly when its newest row differs from the day before.  Of
     different rows with the same newest timestamp, the greatest counts.
+
+    Closed versions never change, so ``dim`` may leave them out if ``whole`` has
+    them; only its greatest timestamp and key are looked up.
     """
+    whole = dim if whole is None else whole
     tracked = ("customer_name", "address")
     day, values = F.to_date(TS), F.struct(*tracked)
-    staged = extract_changes(updates, dim, TS).where(F.col(KEY).isNotNull())
+    staged = extract_changes(updates, whole, TS).where(F.col(KEY).isNotNull())
     daily = staged.groupBy(KEY, day.alias("start_date")).agg(
         F.max(F.struct(TS, "customer_name", "email", "plan_type", "address")).alias("row")).select(KEY, "start_date", "row.*")
     current = dim.where("current_flag = 'Y'").groupBy(KEY).agg(F.max(F.struct("start_date", "customer_key", *tracked)).alias("held"))
@@ -76,16 +81,25 @@ def load_scd2_days(dim: DataFrame, updates: DataFrame) -> DataFrame:
     kept = kept.withColumns({
         "end_date": F.when(closes, F.date_sub("changed", 1)).otherwise(F.col("end_date")),
         "current_flag": F.when(closes, "N").otherwise(F.col("current_flag"))})
-    return kept.select(*DIM_COLUMNS).unionByName(assign_keys(opened, dim, "customer_key", [KEY, "start_date"]))
+    return kept.select(*DIM_COLUMNS).unionByName(assign_keys(opened, whole, "customer_key", [KEY, "start_date"]))
 
 
 def catch_up(given: DataFrame, updates: DataFrame, table_root: str, until: dt.date) -> DataFrame:
     """Load all days up to ``until`` into the dimension published under
     ``table_root`` (``given``, if there is none yet) and publish the result there.
-    A failed run leaves the earlier version published; a repeated one changes nothing."""
-    published = read_snapshot(given.sparkSession, table_root)
-    dim = given if published is None else published
-    return publish_snapshot(load_scd2_days(dim, updates.where(F.to_date(TS) <= F.lit(until))), table_root)
+    A failed run leaves the earlier version published; a repeated one changes nothing.
+
+    The versions that a run closes are written once, as a partition of their
+    own.  Later runs read and write current versions only.
+    """
+    spark, part = given.sparkSession, "closed_by_load"
+    whole, load = read_partitions(spark, table_root), 1
+    current = given
+    if whole is not None:
+        current, load = read_partitions(spark, table_root, [None]), (whole.agg(F.max(part)).first()[0] or 0) + 1
+    after = load_scd2_days(current, updates.where(F.to_date(TS) <= F.lit(until)), whole)
+    publish_partitions(after.withColumn(part, F.when(F.col("current_flag") == "N", F.lit(load))), table_root, part, replaced=[None])
+    return read_partitions(spark, table_root).select(*DIM_COLUMNS)
 
 
 def load_scd2_null_end(dim: DataFrame, updates: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
