@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from wattwise.llm.token_counts import _encoder, count_tokens, run_token_counts
+from wattwise.llm.token_counts import _encoder, _ids, count_tokens, run_token_counts
 
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 TEXTS = ["Ærlig talt\n\n  漢字 and 🙂🙂 more\r\n", "", None, "one", "aaaa bbbb   cccc\n" * 300, "<|endoftext|> x\x00"]
@@ -37,3 +37,12 @@ def test_documents_add_up(spark, small_root):
         total[r.doc_id] += r.n_tokens
     for r in spark.read.parquet(os.path.join(small_root, "documents.parquet")).collect():
         assert total[r.doc_id] == len(whole.encode(r.text or "", add_special_tokens=False).ids)
+
+
+def test_long_runs_of_white_space():
+    with open(RANKS, "rb") as f:
+        encoding, sizes = _encoder(f.read())
+    whole = Tokenizer.from_file(RANKS.replace("tiktoken", "json"))
+    for text in (" " * 3000, "a" + "\n" * 2000 + "b", "a" + " \n" * 2000 + " b\u2003" + "\t" * 1500, "\x1c".join([" " * 1200] * 3) + "\n.", "x" + " " * 999 + "y"):
+        assert _ids(encoding, text) == whole.encode(text, add_special_tokens=False).ids
+    assert sizes[_ids(encoding, " " * 5_000_000 + "end")].sum() == 5_000_003

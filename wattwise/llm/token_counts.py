@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,6 +24,9 @@ from wattwise.llm.frames import read_table
 #: How byte-level vocabularies split text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: Longer runs of white space than the split pattern can take.
+_LONG_SPACE = re.compile("[\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]{1000,}")
+
 _encoders: dict[bytes, tuple[tiktoken.Encoding, np.ndarray]] = {}
 
 
@@ -37,6 +41,18 @@ def _encoder(ranks: bytes) -> tuple[tiktoken.Encoding, np.ndarray]:
     return _encoders[ranks]
 
 
+def _ids(encoding: tiktoken.Encoding, text: str) -> list[int]:
+    """The ids of a text.  A long run of white space is one piece, but for its
+    last character where something follows, which may belong to the next word."""
+    ids, at = [], 0
+    for run in _LONG_SPACE.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        ids += encoding.encode_ordinary(text[at : run.start()])
+        ids += encoding._encode_single_piece(text[run.start() : end])
+        at = end
+    return ids + encoding.encode_ordinary(text[at:])
+
+
 def _count(ranks: bytes):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding, sizes = _encoder(ranks)
@@ -45,7 +61,7 @@ def _count(ranks: bytes):
             sections = batch.column("sections").to_pylist()
             for i, text in enumerate(batch.column("text").to_pylist()):
                 text, parts = text or "", sections[i] or []
-                length = sizes[encoding.encode_ordinary(text)]
+                length = sizes[_ids(encoding, text)]
                 # the character that holds each token's middle byte
                 middle = np.cumsum(length) - length + (length - 1) // 2
                 if not text.isascii():
