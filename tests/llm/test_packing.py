@@ -5,6 +5,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from wattwise.llm.packing import default_tokenizer, pack, pack_documents
@@ -65,3 +66,17 @@ def test_every_token_is_packed_once(spark):
         assert at <= 512
     assert len(by_sequence) <= -(-sum(r.length for r in rows) // 512) * 1.01 + 1
     assert pack_documents(docs.limit(0), default_tokenizer()).count() == 0
+
+
+def test_large_ids_beside_missing_ones(spark):
+    large = (1 << 60) + 1
+    docs = spark.createDataFrame([(large, "one"), (None, "two"), (large + 2, "")], "doc_id long, text string")
+    assert {r.doc_id for r in pack_documents(docs, default_tokenizer()).collect()} == {large, None, large + 2}
+
+
+def test_sequences_follow_the_order_of_documents(spark):
+    docs = spark.createDataFrame([(i, "word " * (i % 90)) for i in range(1000)], "doc_id long, text string").repartition(7)
+    rows = pack_documents(docs, default_tokenizer(), length=256, place=F.col("doc_id"), group_docs=50).collect()
+    assert len({r.doc_id for r in rows}) == 1000
+    groups = [r.doc_id // 50 for r in sorted(rows, key=lambda r: r.sequence_id)]
+    assert groups == sorted(groups)

@@ -24,6 +24,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def stored_place() -> Column:
+    """The place of a row in a sorted table that Spark wrote: the number of its file, then of its row."""
+    file = F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).cast("long")
+    return file * (1 << 30) + F.col("_metadata.row_index")
+
+
 def running_total(df: DataFrame, by: Sequence[str], key: Column, amount: Column, name: str) -> DataFrame:
     """Add ``name``: the sum of ``amount`` over the rows of the same ``by``
     group that come before this row, in an order fixed by ``key``.

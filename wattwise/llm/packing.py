@@ -14,9 +14,8 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattwise.llm.buffers import text_slices
@@ -24,6 +23,7 @@ from wattwise.llm.frames import read_table
 from wattwise.llm.word_tokens import encoder
 
 LENGTH, END_ID = 4096, 1
+_BIN_BITS = 28  # of a sequence's number, for its place in the group
 GROUP_DOCS = 8192  # documents packed together; a group wastes about one sequence at most
 
 
@@ -110,15 +110,15 @@ def _pieces(vocabulary: str, length: int, end_id: int):
                     row.append(i), piece.append(k), size.append(len(part) // 4), crc.append(zlib.crc32(part))
             piece = np.array(piece, np.int32)
             yield pa.RecordBatch.from_arrays([
-                batch.column("id").take(pa.array(row, pa.int64())), pa.array(piece),
+                batch.column("id").take(pa.array(row, pa.int64())), batch.column("pack").take(pa.array(row, pa.int64())), pa.array(piece),
                 pa.array(piece.astype(np.int64) * length), pa.array(size, pa.int64()), pa.array(crc, pa.int64()),
-            ], ["id", "piece", "start", "length", "ids_crc32"])
+            ], ["id", "pack", "piece", "start", "length", "ids_crc32"])
 
     return run
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, length: int = LENGTH, end_id: int = END_ID,
-                   id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+                   id_column: str = "doc_id", text_column: str = "text", place: Column | None = None, group_docs: int = GROUP_DOCS) -> DataFrame:
     """Pack every document into sequences of at most ``length`` tokens.
 
     ``tokenizer`` is the path of the tokenizer's JSON file.  A document is the
@@ -126,21 +126,34 @@ def pack_documents(docs: DataFrame, tokenizer: str, length: int = LENGTH, end_id
     pieces of ``length``.  One row for each piece: the id, piece, start, length,
     ids_crc32, sequence_id, and offset, its place in the sequence.  Repeated
     rows and null ids are packed like any others.
+
+    ``place`` gives documents an order, as whole numbers from 0.  Then only
+    neighbours are packed together (``group_docs`` places at a time), and the
+    sequences are numbered in that order.  Otherwise groups are random.
     """
     with open(tokenizer, encoding="utf-8") as f:
         vocabulary = f.read()
-    groups = max(1, -(-docs.count() // GROUP_DOCS))
+    if place is None:
+        group = F.pmod(F.xxhash64(id_column, text_column), F.lit(max(1, -(-docs.count() // group_docs))))
+    else:
+        group = F.floor(place / group_docs)
     kind = docs.schema[id_column].dataType.simpleString()
-    pieces = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).mapInArrow(
-        _pieces(vocabulary, length, end_id), f"id {kind}, piece int, start long, length long, ids_crc32 long")
-
-    def fill(key, rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["id", "piece", "ids_crc32"], ignore_index=True)
-        rows["sequence_id"] = (key[0] << 40) + pack(rows["length"].to_numpy(), length)
-        rows["offset"] = rows.groupby("sequence_id")["length"].cumsum() - rows["length"]
-        return rows.drop(columns="pack").rename(columns={"id": id_column})
-
-    return pieces.withColumn("pack", F.pmod(F.xxhash64("id", "piece", "ids_crc32"), F.lit(groups))).groupBy("pack").applyInPandas(
+    pieces = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), group.cast("long").alias("pack")).mapInArrow(
+        _pieces(vocabulary, length, end_id), f"id {kind}, pack long, piece int, start long, length long, ids_crc32 long")
+
+    def fill(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([(c, "ascending") for c in ("id", "piece", "ids_crc32")])
+        sizes = rows["length"].to_numpy()
+        bins = pack(sizes, length)
+        order = np.argsort(bins, kind="stable")
+        before = np.cumsum(sizes[order]) - sizes[order]
+        first = np.concatenate(([True], np.diff(bins[order]) != 0))
+        offset = np.empty_like(before)
+        offset[order] = before - np.maximum.accumulate(np.where(first, before, 0))
+        return pa.table([*(rows[c] for c in ("id", "piece", "start", "length", "ids_crc32")), pa.array((rows["pack"][0].as_py() << _BIN_BITS) + bins), pa.array(offset)],
+                        names=[id_column, "piece", "start", "length", "ids_crc32", "sequence_id", "offset"])
+
+    return pieces.groupBy("pack").applyInArrow(
         fill, f"`{id_column}` {kind}, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long")
 
 
