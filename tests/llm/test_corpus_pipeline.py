@@ -31,3 +31,15 @@ def test_one_row_stays_of_each_class_whatever_its_id(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
     kept = [tuple(r) for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()]
     assert sorted(kept, key=str) == sorted([rows[0], rows[2], rows[3], rows[4], rows[6]], key=str)
+
+
+def test_sources_keep_their_shares_over_the_packed_sequences(spark):
+    """Made-up sources: one writes twice as much as the other, and its documents come first."""
+    rows = [(i, "large" if i < 2000 else "small", f"word{i} " * 60) for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    mixed = corpus_pipeline.stored(corpus_pipeline.mix_sources(docs, {"large": 1, "small": 1}, block_chars=5000).orderBy("mix_slot", "mix_offset", "doc_id").select("doc_id", "source", "text"), "mixed")
+    packed = corpus_pipeline.pack_documents(mixed, corpus_pipeline.default_tokenizer(), place=corpus_pipeline.stored_place(), group_docs=100)
+    source = {i: name for i, name, _ in rows}
+    order = [source[r.doc_id] for r in sorted(packed.collect(), key=lambda r: (r.sequence_id, r.offset))]
+    for upto in (400, 1000, 1900):  # the small source ends at about 2000 documents
+        assert abs(order[:upto].count("large") - upto / 2) <= 100
