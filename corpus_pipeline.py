@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattwise.llm.frames import read_table, stored
+from wattwise.llm.frames import read_table, stored, stored_place
 from wattwise.llm.mixing import mix_sources, tempered_weights
 from wattwise.llm.near_duplicates import keep_one, near_duplicate_classes
 from wattwise.llm.packing import default_tokenizer, pack_documents
@@ -48,8 +48,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents into training sequences."""
-    return pack_documents(docs, default_tokenizer())
+    """Pack neighbours of the mixed order into training sequences, numbered in that order."""
+    return pack_documents(docs, default_tokenizer(), place=stored_place())
 
 
 STAGES = [
