@@ -3,7 +3,7 @@
 import html
 import re
 
-from wattwise.llm.page_text import align, extract_text, main_texts, run_page_text
+from wattwise.llm.page_text import align, extract_text, run_page_text
 
 
 def page(k, extra=""):
@@ -13,9 +13,37 @@ def page(k, extra=""):
             f"<div class='comments'><p>Nice {k}</p></div><form>Name {k}</form><script>x='<p>{k}</p>'</script></body></html>")
 
 
-def test_template_goes_and_article_stays():
-    texts = main_texts([page(k) for k in range(30)])
-    assert texts[3] == "Title 3\n\nFirst part 3 & more boldtext\n\nSecond part 21\n\nThanks for reading"
+def texts_of(spark, htmls, hosts=1):
+    rows = [(i, f"https://host{i % hosts}.example/", h) for i, h in enumerate(htmls)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(5)
+    return {r.row.page_id: r.text for r in extract_text(pages).collect()}
+
+
+def test_template_goes_and_article_stays(spark):
+    texts = texts_of(spark, [page(k) for k in range(30)] + [page(3)] * 300)
+    assert texts[3] == texts[200] == "Title 3\n\nFirst part 3 & more boldtext\n\nSecond part 21"
+
+
+def test_articles_under_misleading_names(spark):
+    """Made-up pages whose article has a class name of other parts, or stands in a form."""
+    def build(k):
+        body = f"<h1>Title {k}</h1><p>{'Some words ' * 9}{k}<div class='box'>We moved to a new address</div><p>More {k}"
+        if k % 3 == 0:
+            return f"<body><article class='post category-social'>{body}</article><div class='comments'>Nice {k}</div>"
+        if k % 3 == 1:
+            return f"<body><form><article class='post category-news'>{body}</article><div class='comments'>Nice {k}</div></form>"
+        return f"<body><div class='content-sidebar-wrap'><article class='post'>{body}</article><div class='sidebar'>Side {k}</div></div>"
+
+    texts = texts_of(spark, [build(k) for k in range(30)], hosts=3)
+    assert texts == {k: f"Title {k}\n\n{'Some words ' * 9}{k}\n\nMore {k}" for k in range(30)}
+
+
+def test_headline_beside_the_body(spark):
+    def build(k):
+        return f"<body><div>Our site</div><div class='a'><div class='top'><h1>Title {k}</h1></div><div class='text'><p>{'Some words ' * 50}{k}</div></div>"
+
+    texts = texts_of(spark, [build(k) for k in range(20)])
+    assert texts == {k: f"Title {k}\n\n{'Some words ' * 50}{k}" for k in range(20)}
 
 
 def test_alignment_keeps_order():
