@@ -41,6 +41,19 @@ def test_lines_are_removed(spark):
     assert row.clean_text == body.rstrip("\n") and row.n_lines_removed == 3
 
 
+def test_menus_with_an_item_a_line_go(spark):
+    """Made-up texts: a menu alone, a menu before prose, and verse, headings and lists that stay."""
+    menu = "\n".join(["Home", "Our products", "Contact", "About us", "Press and news"] * 12)
+    prose = "\n".join(f"Heading {i}\n{' '.join(f'word{i}{c}' for c in 'abcdefgh')}." for i in range(9))
+    verse = "\n".join(" ".join(f"verse{i}{c}" for c in "abcdef") for i in range(9)) + "\nTea\nMilk\nBread\nSalt"
+    unspaced = "\n".join(["春眠不觉晓", "处处闻啼鸟", "夜来风雨声", "花落知多少"] * 3)
+    texts = {1: menu, 2: menu[:45] + "\n\n" + prose, 3: verse, 4: prose, 5: unspaced}
+    rows = {r.doc_id: r for r in apply_quality_rules(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()}
+    assert not rows[1].kept and rows[1].clean_text == "" and rows[1].n_lines_removed == 60
+    assert rows[2].n_lines_removed == 5 and rows[2].kept and rows[2].clean_text == "\n" + prose
+    assert all(rows[k].clean_text == texts[k] for k in (3, 4, 5)) and rows[3].kept and rows[4].kept
+
+
 def test_documents_and_labels(spark, root):
     texts = {r.doc_id: r.text for r in spark.read.parquet(os.path.join(root, "documents.parquet")).collect()}
     rows = run_quality_rules(spark, root).collect()

@@ -1,7 +1,7 @@
 """Quality rules for web text, line by line.
 
-Each line is judged by itself: marks instead of punctuation, menus, and
-boilerplate phrases.  Lines that fail are removed, and a document that loses
+Lines fail for marks instead of punctuation, as menus (in one line, or with an
+item a line), and for boilerplate phrases.  Lines that fail are removed, and a document that loses
 too much of its text this way is rejected, as are documents that are too short
 or mostly repeat themselves.  Everything is built-in column functions, so no
 text leaves the scan's tasks.
@@ -24,6 +24,10 @@ WORDS_PER_MARK = 3
 MARK_CHARS = "!?#*$%&<>~^=_"
 MARKS = r"[!?]{2,}|[#*$%&<>~^=_]{2,}"
 SEPARATORS = "|»›•·"
+#: So many lines in a row, each of up to three words and without a closing mark, are a menu or a list of links.
+MENU_LINES, MENU_CHARS = 5, 40
+#: Scripts that put no spaces between words are left alone.
+MENU_ITEM = r"^\s*(?:[^\s\u0E00-\u0EFF\u3040-\u9FFF]+\s+){0,2}[^\s\u0E00-\u0EFF\u3040-\u9FFF]*[\p{L}\p{N}&&[^\u0E00-\u0EFF\u3040-\u9FFF]]\s*$"
 #: Phrases of notices and menus; they count only in lines of up to 25 words.
 BOILERPLATE = (
     r"(?i)\b(we use cookies|accept (all )?cookies|cookie (policy|settings)|privacy policy|terms of (use|service)"
@@ -52,6 +56,13 @@ def line_passes(line: Column) -> Column:
             & ~((words <= 25) & line.rlike(BOILERPLATE)))
 
 
+def in_menu(brief: str, i: Column) -> Column:
+    """Whether line ``i`` is one of ``MENU_LINES`` brief lines in a row."""
+    at = lambda k: F.coalesce(F.get(brief, i + k), F.lit(False))
+    rows = [reduce(Column.__and__, [at(k) for k in range(first, first + MENU_LINES) if k]) for first in range(1 - MENU_LINES, 1)]
+    return at(0) & reduce(Column.__or__, rows)
+
+
 def apply_quality_rules(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Judge every row of ``docs``: id, counts, verdicts and ``clean_text``.
 
@@ -81,7 +92,11 @@ def apply_quality_rules(docs: DataFrame, id_column: str = "doc_id", text_column:
             F.filter("placed", lambda x, i: F.coalesce(x["k"] == beside(i - 1), F.lit(False)) | F.coalesce(x["k"] == beside(i + 1), F.lit(False))),
             lambda x: x["i"])))
         .withColumn("solid", F.filter("lines", lambda x: x.rlike(r"[^\x20\x09-\x0D]")))
-        .withColumn("good", F.filter("lines", line_passes))
+        .withColumn("brief", F.transform("lines", lambda x: (F.length(x) <= MENU_CHARS) & x.rlike(MENU_ITEM)))
+        # most texts have no menu; theirs need no second look
+        .withColumn("brief", F.when(F.size(F.filter("brief", lambda b: b)) >= MENU_LINES, F.col("brief")))
+        .withColumn("good", F.when(F.col("brief").isNull(), F.filter("lines", line_passes)).otherwise(
+            F.filter("lines", lambda x, i: ~in_menu("brief", i) & line_passes(x))))
     )
     steps = F.zip_with("repeated", F.slice("repeated", 2, F.greatest(F.size("repeated"), F.lit(0))),
                        lambda a, b: F.least(F.lit(3), F.coalesce(b - a, F.lit(3))))
