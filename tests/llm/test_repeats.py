@@ -6,6 +6,7 @@ from collections import Counter
 
 import pytest
 
+from wattwise.llm import repeats
 from wattwise.llm.repeats import maximal_repeats, remove_repeats, repeated_spans
 
 
@@ -59,3 +60,35 @@ def test_maximal_repeats_have_all_occurrences():
     texts = [(b"xxabcdXYZ", 4), (b"yyabcdXYQ", 4), (b"zzabcdXQQ", 4), (b"xzabQdXYZ", 4)]
     found = {(left, right, tuple(sorted(m))) for left, right, m in maximal_repeats(texts, 5)}
     assert found == {(2, 4, (0, 1)), (2, 3, (0, 1, 2))}
+
+
+@pytest.mark.parametrize("compared, common", [(256, 10_000), (1, 2)])
+def test_short_passages_that_documents_share(spark, monkeypatch, compared, common):
+    """Made-up words; a passage of 51 words has fewer bytes than what is removed."""
+    pick = random.Random(6)
+    text = lambda n: [f"w{pick.randrange(4000)}" for _ in range(n)]
+    quote, line, parts = text(51), text(20), [text(pick.randrange(10, 90)) for _ in range(8)]
+    texts = [text(30) + quote + text(9), quote, text(70) + quote[:50] + text(3), line * 6, text(200), [], parts[0] * 3, parts[0]]
+    texts += [sum((pick.choice([pick.choice(parts), text(pick.randrange(40))]) for _ in range(pick.randrange(7))), []) for _ in range(80)]
+    space = lambda t: "".join(w + pick.choice([" ", "\n", " \t"]) for w in t)
+    rows = [(i, space(t)) for i, t in enumerate(texts)] + [(len(texts), None)]
+
+    having = {}
+    for i, t in enumerate(texts):
+        for k in range(len(t) - 50):
+            having.setdefault(tuple(t[k : k + 51]), set()).add(i)
+    want = {len(texts): (0, 0)}
+    for i, t in enumerate(texts):
+        runs, words = [], set()
+        for k in range(len(t) - 50):
+            if len(having[tuple(t[k : k + 51])]) > 1:
+                runs += [k] if not words or k > max(words) + 1 else []
+                words |= set(range(k, k + 51))
+        want[i] = len(runs), len(words)
+    assert (want[0], want[1], want[2], want[3]) == ((1, 51), (1, 51), (0, 0), (0, 0))
+
+    monkeypatch.setattr(repeats, "COMMON", common)
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+    got = {r.doc_id: r for r in remove_repeats(docs, passage=51, compared_words=compared).collect()}
+    assert {i: (r.n_shared_passages, r.n_shared_words) for i, r in got.items()} == want
+    assert got[1].n_removed == 0 and got[1].kept == rows[1][1].encode()
